@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, customers, quality, revenue, segments
 from tillsight.plans import storage
-from tillsight.sources import read_checkout_lines, read_product_catalog
+from tillsight.sources import read_checkout_lines, read_product_catalog, read_till_exports, till_csv
 
 log = logging.getLogger(__name__)
 
@@ -338,3 +338,21 @@ def labelled_cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = labels_table(spark, tables_dir)
     return segments.segment_monthly_revenue(sales_lines(spark, tables_dir), labels)
+
+
+# Till exports ----------------------------------------------------------------------
+
+
+def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse raw till exports into a lines table; quarantine unparseable lines.
+
+    Writes the parsed lines, the quarantined lines (file_id, line_no, raw) and
+    the parsed / quarantined / empty counts, and returns the parsed table.
+    """
+    result = till_csv.parse_till_exports(read_till_exports(spark, tables_dir))
+    written = storage.write_table(result.lines, storage.output_path(spark, "till_lines"))
+    storage.write_table(result.quarantine, storage.output_path(spark, "till_quarantine"))
+    counts = storage.write_table(result.counts, storage.output_path(spark, "till_counts"))
+    for row in counts.collect():
+        log.info("till export lines %s: %d", row["outcome"], row["n_lines"])
+    return written
