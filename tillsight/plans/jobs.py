@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, customers, quality, revenue, segments
-from tillsight.plans import storage
+from tillsight.plans import reports, storage
 from tillsight.sources import read_checkout_lines, read_product_catalog, read_till_exports, till_csv
 
 log = logging.getLogger(__name__)
@@ -356,3 +356,18 @@ def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     for row in counts.collect():
         log.info("till export lines %s: %d", row["outcome"], row["n_lines"])
     return written
+
+
+# Chart data and markers --------------------------------------------------------------
+
+
+def series_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.series_markers(spark, tables_dir)
+
+
+def report_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.report_markers(spark, tables_dir)
+
+
+def publish_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.publish_sales_reports(spark, tables_dir)
