@@ -108,6 +108,37 @@ def _typed(name: str, value: Column) -> tuple[Column, Column]:
     return value, F.lit(True)
 
 
+def _once(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` bound to a lambda variable.
+
+    Projections referencing one costly expression many times get it inlined
+    at every reference; a lambda variable is computed once per row instead.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _typed_line(vals: Column) -> Column:
+    """Struct of ``ok`` plus the 17 typed columns, from the bound field values."""
+    typed, ok_all = [], vals.isNotNull()
+    for i, name in enumerate(INPUT_COLUMNS):
+        value, ok = _typed(name, vals[i])
+        typed.append(value.cast(INPUT_TYPES[name]).alias(name))
+        ok_all = ok_all & ok
+    return F.struct(F.coalesce(ok_all, F.lit(False)).alias("ok"), *typed)
+
+
+def parse_line(fields: Column, pos: Column) -> Column:
+    """Bind a line's CSV fields through its file's header positions and type them."""
+
+    def bind(r: Column) -> Column:
+        f, p = r["fields"], r["pos"]
+        shaped = p.isNotNull() & f.isNotNull() & (F.size(f) == len(INPUT_COLUMNS))
+        vals = F.when(shaped, F.transform(p, lambda q: unquote(F.try_element_at(f, q))))
+        return _once(vals, _typed_line)
+
+    return _once(F.struct(fields.alias("fields"), pos.alias("pos")), bind)
+
+
 def parse_till_exports(exports: DataFrame, charset: str = "GBK", broadcast_max_files: int = BROADCAST_MAX_FILES) -> TillParse:
     """Parse export lines into checkout lines, quarantine and counts (see module docstring)."""
     lines = decoded(exports, charset)
@@ -115,36 +146,19 @@ def parse_till_exports(exports: DataFrame, charset: str = "GBK", broadcast_max_f
     if positions.count() <= broadcast_max_files:
         positions = F.broadcast(positions)
     data = lines.where(F.col("line_no") > 0).withColumn("is_empty", F.length("text") == 0)
-    with_fields = data.join(positions, "file_id", "left").select(
-        "file_id", "line_no", "raw", "is_empty", "pos", split_fields(F.col("text")).alias("fields")
-    )
-    shaped = F.col("pos").isNotNull() & F.col("fields").isNotNull() & (F.size("fields") == len(INPUT_COLUMNS))
-    # All 17 values in column order, bound through the file's header in one pass.
-    bound = with_fields.select(
+    classified = data.join(positions, "file_id", "left").select(
         "file_id",
         "line_no",
         "raw",
         "is_empty",
-        F.when(shaped, F.transform("pos", lambda p: unquote(F.try_element_at(F.col("fields"), p)))).alias("vals"),
+        parse_line(split_fields(F.col("text")), F.col("pos")).alias("r"),
     )
-    typed_cols = []
-    parsed_ok = F.col("vals").isNotNull()
-    for i, name in enumerate(INPUT_COLUMNS):
-        value, ok = _typed(name, F.col("vals")[i])
-        typed_cols.append(value.cast(INPUT_TYPES[name]).alias(name))
-        parsed_ok = parsed_ok & ok
-    classified = bound.select(
-        "file_id",
-        "line_no",
-        "raw",
-        "is_empty",
-        F.coalesce(parsed_ok, F.lit(False)).alias("ok"),
-        *typed_cols,
+    parsed = classified.where(~F.col("is_empty") & F.col("r.ok")).select(
+        "file_id", "line_no", *[F.col(f"r.{c}").alias(c) for c in INPUT_COLUMNS]
     )
-    parsed = classified.where(~F.col("is_empty") & F.col("ok")).select("file_id", "line_no", *INPUT_COLUMNS)
-    quarantine = classified.where(~F.col("is_empty") & ~F.col("ok")).select("file_id", "line_no", "raw")
+    quarantine = classified.where(~F.col("is_empty") & ~F.col("r.ok")).select("file_id", "line_no", "raw")
     outcome = (
-        F.when(F.col("is_empty"), F.lit("empty")).when(F.col("ok"), F.lit("parsed")).otherwise(F.lit("quarantined"))
+        F.when(F.col("is_empty"), F.lit("empty")).when(F.col("r.ok"), F.lit("parsed")).otherwise(F.lit("quarantined"))
     )
     counts = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))
     return TillParse(parsed, quarantine, counts)
