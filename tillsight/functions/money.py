@@ -19,9 +19,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def cents(amount: Column | str = "amount") -> Column:
+    """A money value (2 decimals or fewer) as a whole number of cents."""
+    return (_col(amount) * F.lit(100)).cast("long")
+
+
+def cents_to_money(total_cents: Column, dtype: T.DataType = MONEY) -> Column:
+    return (total_cents.cast("decimal(38,0)") / F.lit(100)).cast(dtype)
+
+
+def sum_cents(amount: Column | str = "amount") -> Column:
+    """Aggregate: exact sum in cents, null when every amount is null.
+
+    Summing longs keeps Spark's hash aggregate on its fast primitive path; a
+    decimal(24,2) sum would keep a BigDecimal per group. ANSI mode turns an
+    overflow into an error, never into a wrong total.
+    """
+    return F.sum(cents(amount))
+
+
 def net_revenue(amount: Column | str = "amount", dtype: T.DataType = MONEY) -> Column:
     """Aggregate: sum of amounts, returns included, nulls skipped, 0 when all are null."""
-    return F.coalesce(F.sum(_col(amount)), F.lit(0)).cast(dtype)
+    return cents_to_money(F.coalesce(sum_cents(amount), F.lit(0)), dtype)
 
 
 def round_half_even(value: Column | str, places: int) -> Column:

@@ -24,7 +24,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import exact_mean, net_revenue
+from tillsight.functions.money import cents_to_money, exact_mean, net_revenue, sum_cents
 from tillsight.schema import MONEY
 
 MAX_WIDE_CATEGORIES = 512
@@ -79,12 +79,12 @@ def _category_map(names: Sequence[str], values: Sequence[Column]) -> Column:
 def _category_spend_wide(lines: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Per-customer category sums as conditional sums, pre-summed per day."""
     day_cols = [
-        F.sum(F.when(F.col("major_name") == F.lit(c), F.col("amount"))).alias(f"c{i}")
+        sum_cents(F.when(F.col("major_name") == F.lit(c), F.col("amount"))).alias(f"c{i}")
         for i, c in enumerate(categories)
     ]
     days = lines.groupBy("customer_id", "sale_date").agg(*day_cols)
     per_customer = days.groupBy("customer_id").agg(
-        *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast(MONEY).alias(f"c{i}") for i in range(len(categories))]
+        *[cents_to_money(F.coalesce(F.sum(f"c{i}"), F.lit(0))).alias(f"c{i}") for i in range(len(categories))]
     )
     return per_customer.select(
         "customer_id",
@@ -169,9 +169,10 @@ def avg_ticket(total: Column, visits: Column) -> Column:
 
 def customer_ticket(sales: DataFrame) -> DataFrame:
     """Visits, total spend and average ticket per customer."""
-    days = with_customer(sales).groupBy("customer_id", "sale_date").agg(F.sum("amount").alias("day_total"))
+    days = with_customer(sales).groupBy("customer_id", "sale_date").agg(sum_cents("amount").alias("day_total"))
     per_customer = days.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("visits"), net_revenue("day_total").alias("total_spend")
+        F.count(F.lit(1)).alias("visits"),
+        cents_to_money(F.coalesce(F.sum("day_total"), F.lit(0))).alias("total_spend"),
     )
     return per_customer.withColumn("avg_ticket", avg_ticket(F.col("total_spend"), F.col("visits")))
 
@@ -186,15 +187,15 @@ def customer_profile(sales: DataFrame, categories: Iterable[str] | None = None)
     lines = with_customer(sales)
     if len(names) > MAX_WIDE_CATEGORIES:
         return _customer_profile_long(lines, _category_names_row(sales))
-    day_cols = [F.sum("amount").alias("day_total")] + [
-        F.sum(F.when(F.col("major_name") == F.lit(c), F.col("amount"))).alias(f"c{i}")
+    day_cols = [sum_cents("amount").alias("day_total")] + [
+        sum_cents(F.when(F.col("major_name") == F.lit(c), F.col("amount"))).alias(f"c{i}")
         for i, c in enumerate(names)
     ]
     days = lines.groupBy("customer_id", "sale_date").agg(*day_cols)
     per_customer = days.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("visits"),
-        net_revenue("day_total").alias("total_spend"),
-        *[net_revenue(f"c{i}").alias(f"c{i}") for i in range(len(names))],
+        cents_to_money(F.coalesce(F.sum("day_total"), F.lit(0))).alias("total_spend"),
+        *[cents_to_money(F.coalesce(F.sum(f"c{i}"), F.lit(0))).alias(f"c{i}") for i in range(len(names))],
     )
     return per_customer.select(
         "customer_id",

@@ -12,9 +12,10 @@ are all the major names seen so far, including those of lines without a
 customer (tracked under a null key), and missing keys read as 0, so a
 category first seen late adds its key to every row.
 
-The per-customer function sums each group with pandas, batch by batch, so a
-shared card with many lines costs one vectorised pass per Arrow batch; its
-state holds at most one entry per calendar day and per category.
+The per-customer function sums each group with numpy, one Arrow batch at a
+time, so a shared card with many lines costs a vectorised pass per batch; its
+state holds at most one entry per calendar day and per category. Cent sums in
+float64 are exact below 2**53 cents per batch and customer.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +48,16 @@ def _update_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     else:
         days, total, spend = set(), 0, {}
     for pdf in batches:
-        days.update(pdf["sale_date"].dropna().tolist())
-        total += int(pdf["amount_cents"].sum(skipna=True))
-        named = pdf.dropna(subset=["major_name"])
-        sums = named.groupby("major_name")["amount_cents"].sum(min_count=0)
-        for name, value in sums.items():
-            spend[name] = spend.get(name, 0) + int(value)
+        days.update(pdf["sale_date"].tolist())
+        amounts = pdf["amount_cents"].to_numpy(dtype="float64", na_value=np.nan)
+        total += int(np.nansum(amounts))
+        majors = pdf["major_name"].to_numpy(dtype=object)
+        named = pd.notna(majors)
+        if named.any():
+            keys, idx = np.unique(majors[named].astype(str), return_inverse=True)
+            sums = np.bincount(idx, weights=np.nan_to_num(amounts[named]), minlength=len(keys))
+            for name, value in zip(keys.tolist(), sums.tolist()):
+                spend[name] = spend.get(name, 0) + int(round(value))
     names = sorted(spend)
     cents = [spend[n] for n in names]
     state.update((sorted(days), total, names, cents))
