@@ -91,3 +91,22 @@ def test_approx_distinct_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for m, n in exact.items():
         assert abs(approx[m] - n) <= 0.05 * n
+
+
+def test_silhouettes_of_separated_points(spark):
+    xs = [0, 1, 2, 10, 11, 12, 30, 31, 32]
+    points = spark.createDataFrame(
+        [(i, [float(x)], i // 3) for i, x in enumerate(xs)], "customer_id long, p array<double>, cluster int"
+    )
+    assert segments.squared_silhouette(points) == pytest.approx(0.984749, abs=1e-6)
+    score, anchors = segments.euclidean_silhouette(points)
+    assert anchors == 9 and score == pytest.approx(0.888174, abs=1e-6)
+
+
+def test_silhouette_by_k_shape(spark):
+    storage_profile = customers.customer_profile(
+        cleaning.clean_sales(spark.read.parquet(f"{data_dir('sf0.001')}/checkout_lines.parquet"))
+    )
+    rows = segments.silhouette_by_k(storage_profile, ks=(2, 3)).collect()
+    assert sorted((r.k, r.metric) for r in rows) == [(2, "euclidean"), (2, "squared_euclidean"), (3, "euclidean"), (3, "squared_euclidean")]
+    assert all(-1.0 <= r.silhouette <= 1.0 for r in rows)

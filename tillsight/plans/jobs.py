@@ -371,3 +371,9 @@ def report_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_sales_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.publish_sales_reports(spark, tables_dir)
+
+
+def silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of k-means for k = 2..6, to choose the number of segments."""
+    storage.ensure_checkpoint_dir(spark)
+    return segments.silhouette_by_k(profile_table(spark, tables_dir))
