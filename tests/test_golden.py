@@ -149,3 +149,13 @@ def test_top_customers_ties_to_smaller_id(spark):
     )
     top = [tuple(r) for r in customers.top_customers(profile, "visits", 4).collect()]
     assert top == [(1, 210, 52), (2, 52, 51), (3, 81, 47), (4, 12, 45)]
+
+
+def test_long_form_profile_equals_wide(spark, sales, monkeypatch):
+    from tests.compare import assert_same_rows, spark_rows
+
+    wide = spark_rows(customers.customer_profile(sales))
+    wide_spend = spark_rows(customers.customer_category_spend(sales))
+    monkeypatch.setattr(customers, "MAX_WIDE_CATEGORIES", 1)
+    assert_same_rows(spark_rows(customers.customer_profile(sales)), wide, "profile")
+    assert_same_rows(spark_rows(customers.customer_category_spend(sales)), wide_spend, "category spend")
