@@ -181,3 +181,20 @@ def test_ingest_job_writes_tables(spark):
     written = jobs.ingest_till_exports(spark, data_dir("sf0.001"))
     assert written.count() > 0
     assert set(written.columns) == {"file_id", "line_no", *INPUT_COLUMNS}
+
+
+def test_read_sales_csv_files(spark, scratch_dir):
+    # Write the export lines of the odd tables back out as GBK CSV files, one per file_id.
+    table = pq.read_table(f"{data_dir('odd')}/till_exports.parquet").to_pylist()
+    files = {}
+    for r in sorted(table, key=lambda r: (r["file_id"], r["line_no"])):
+        files.setdefault(r["file_id"], []).append(bytes(r["raw"]))
+    for fid, raws in files.items():
+        with open(f"{scratch_dir}/export-{fid}.csv", "wb") as out:
+            out.write(b"\n".join(raws) + b"\n")
+    from tillsight.sources.till_csv import read_sales_csv
+
+    result = read_sales_csv(spark, scratch_dir)
+    expected = parse_till_exports(spark.read.parquet(f"{data_dir('odd')}/till_exports.parquet"))
+    assert_same_rows(spark_rows(result.lines), spark_rows(expected.lines.drop("file_id", "line_no")), "csv files")
+    assert result.quarantine.count() == expected.quarantine.count()

@@ -129,13 +129,14 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(n)
 
 
-def catalog_mismatch_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def catalog_mismatch_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 200_000) -> DataFrame:
     """Lines whose product is unknown or whose categories differ from the master.
 
     ``mismatch`` is 'unknown_product', or the differing category columns in
     hierarchy order joined by ','. The product master is a dimension: it is
-    broadcast when its row count is within ``broadcast_max_rows``, otherwise
-    joined by shuffle, where adaptive execution splits a hot product.
+    broadcast when its row count is within ``broadcast_max_rows`` (about 40 MB
+    of category columns at the default), otherwise joined by shuffle, where
+    adaptive execution splits a hot product.
     """
     master = catalog.select(
         F.col("product_code").alias("_code"),

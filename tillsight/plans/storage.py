@@ -56,8 +56,14 @@ def write_table(
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
-    ``overwrite`` replaces the whole table, so a rerun never adds to it.
+    ``overwrite`` replaces the whole table, so a rerun never adds to it. A
+    partitioned write is first rebalanced on its partition columns: adaptive
+    execution then sizes the output files (splitting a big partition value
+    over several tasks) instead of every scan task writing one small file per
+    partition value.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

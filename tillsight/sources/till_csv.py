@@ -53,11 +53,15 @@ class TillParse:
     counts: DataFrame
 
 
-def decoded(exports: DataFrame, charset: str = "GBK") -> DataFrame:
-    """Add ``text``: the line decoded from ``charset``, one trailing CR removed."""
-    spark = exports.sparkSession
+def allow_charset(spark, charset: str) -> None:
+    """Turn on Java charsets for the session when ``charset`` needs them."""
     if charset.lower().replace("-", "") not in {"utf8", "usascii", "iso88591", "utf16", "utf16be", "utf16le", "utf32"}:
         spark.conf.set(LEGACY_CHARSETS_CONF, "true")
+
+
+def decoded(exports: DataFrame, charset: str = "GBK") -> DataFrame:
+    """Add ``text``: the line decoded from ``charset``, one trailing CR removed."""
+    allow_charset(exports.sparkSession, charset)
     text = F.regexp_replace(F.decode(F.col("raw"), charset), r"\r$", "")
     return exports.withColumn("text", text)
 
@@ -162,3 +166,54 @@ def parse_till_exports(exports: DataFrame, charset: str = "GBK", broadcast_max_f
     )
     counts = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))
     return TillParse(parsed, quarantine, counts)
+
+
+def _header_flag(text: Column) -> Column:
+    """True for a line whose fields are exactly the 17 header names, in any order."""
+    names = F.transform(split_fields(text), lambda f: _blank_trimmed(unquote(f)))
+    known = F.array(*[F.lit(k) for k in TILL_HEADER_NAMES])
+    return F.coalesce(
+        (F.size(names) == len(INPUT_COLUMNS))
+        & (F.size(F.array_distinct(names)) == len(INPUT_COLUMNS))
+        & (F.size(F.array_except(names, known)) == 0),
+        F.lit(False),
+    )
+
+
+def read_sales_csv(spark, path: str, encoding: str = "GBK", broadcast_max_files: int = BROADCAST_MAX_FILES) -> TillParse:
+    """Read headed till CSV files (one header per file, any field order).
+
+    Spark's CSV reader decodes ``encoding`` and splits the files into lines
+    across tasks (quoting off, so each physical line is one value); a line is a
+    file's header when its fields are the 17 header names. Data lines are bound
+    through their own file's header and typed as in ``parse_till_exports``.
+    Quarantined lines keep their file path and text.
+    """
+    allow_charset(spark, encoding)
+    lines = (
+        spark.read.format("csv")
+        .schema("text string")
+        .option("encoding", encoding)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("header", "false")
+        .option("nullValue", "\u0000")
+        .option("mode", "PERMISSIVE")
+        .load(path)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("text"))
+        .where(F.col("text").isNotNull() & (F.length("text") > 0))
+        .withColumn("is_header", _header_flag(F.col("text")))
+    )
+    headers = lines.where("is_header").select(F.col("file_path").alias("file_id"), "text")
+    positions = header_positions(headers.withColumn("line_no", F.lit(0)))
+    if positions.count() <= broadcast_max_files:
+        positions = F.broadcast(positions)
+    data = lines.where(~F.col("is_header")).withColumnRenamed("file_path", "file_id")
+    classified = data.join(positions, "file_id", "left").select(
+        "file_id", "text", parse_line(split_fields(F.col("text")), F.col("pos")).alias("r")
+    )
+    parsed = classified.where("r.ok").select(*[F.col(f"r.{c}").alias(c) for c in INPUT_COLUMNS])
+    quarantine = classified.where(~F.col("r.ok")).select(F.col("file_id").alias("file_path"), "text")
+    outcome = F.when(F.col("r.ok"), F.lit("parsed")).otherwise(F.lit("quarantined"))
+    counts = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_lines"))
+    return TillParse(parsed, quarantine, counts)
