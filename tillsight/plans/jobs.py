@@ -83,9 +83,9 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 def catalog_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that disagree with the product master, written as a quarantine table."""
     mismatches = quality.catalog_mismatch_lines(raw_lines(spark, tables_dir), read_product_catalog(spark, tables_dir))
-    written = storage.write_table(mismatches, storage.output_path(spark, "catalog_quarantine"))
+    written = storage.write_table(mismatches, storage.job_output(spark, tables_dir, "catalog_quarantine"))
     counts = storage.write_table(
-        quality.mismatch_counts(written), storage.output_path(spark, "catalog_quarantine_counts")
+        quality.mismatch_counts(written), storage.job_output(spark, tables_dir, "catalog_quarantine_counts")
     )
     for row in counts.collect():
         log.info("catalog mismatch %s: %d lines", row["mismatch"], row["n_rows"])
@@ -146,9 +146,9 @@ def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = raw_lines(spark, tables_dir)
     written = storage.write_table(
-        cleaning.clean_sales(raw), storage.output_path(spark, "sales_lines"), partition_by=["sale_month"]
+        cleaning.clean_sales(raw), storage.job_output(spark, tables_dir, "sales_lines"), partition_by=["sale_month"]
     )
-    counts = storage.write_table(cleaning.cleaning_counts(raw), storage.output_path(spark, "cleaning_counts"))
+    counts = storage.write_table(cleaning.cleaning_counts(raw), storage.job_output(spark, tables_dir, "cleaning_counts"))
     for row in counts.collect():
         log.info("cleaning %s: %d rows", row["rule"], row["n_rows"])
     return written
@@ -264,7 +264,7 @@ def add_avg_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the customer profile and write it; returns the written table."""
     profile = customers.customer_profile(sales_lines(spark, tables_dir))
-    return storage.write_table(profile, storage.output_path(spark, "customer_profile"))
+    return storage.write_table(profile, storage.job_output(spark, tables_dir, "customer_profile"))
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def segmented_profile(spark: SparkSession, tables_dir: str, k: int = 3, seed: in
     """The written profile with each customer's k-means cluster, written too."""
     storage.ensure_checkpoint_dir(spark)
     clustered = segments.cluster_customers(profile_table(spark, tables_dir), k=k, seed=seed)
-    return storage.write_table(clustered, storage.output_path(spark, "segmented_profile"))
+    return storage.write_table(clustered, storage.job_output(spark, tables_dir, "segmented_profile"))
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def cluster_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer segment labels, written as a table."""
     labels = segments.segment_labels(segmented_profile(spark, tables_dir))
-    return storage.write_table(labels, storage.output_path(spark, "segment_labels"))
+    return storage.write_table(labels, storage.job_output(spark, tables_dir, "segment_labels"))
 
 
 def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,9 +350,9 @@ def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     the parsed / quarantined / empty counts, and returns the parsed table.
     """
     result = till_csv.parse_till_exports(read_till_exports(spark, tables_dir))
-    written = storage.write_table(result.lines, storage.output_path(spark, "till_lines"))
-    storage.write_table(result.quarantine, storage.output_path(spark, "till_quarantine"))
-    counts = storage.write_table(result.counts, storage.output_path(spark, "till_counts"))
+    written = storage.write_table(result.lines, storage.job_output(spark, tables_dir, "till_lines"))
+    storage.write_table(result.quarantine, storage.job_output(spark, tables_dir, "till_quarantine"))
+    counts = storage.write_table(result.counts, storage.job_output(spark, tables_dir, "till_counts"))
     for row in counts.collect():
         log.info("till export lines %s: %d", row["outcome"], row["n_lines"])
     return written

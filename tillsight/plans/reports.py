@@ -22,11 +22,11 @@ from tillsight.sources import read_checkout_lines
 def sales_table(spark: SparkSession, tables_dir: str, name: str = "report_sales_lines") -> DataFrame:
     """Clean the raw lines once into a month-partitioned table and read it back."""
     sales = cleaning.clean_sales(read_checkout_lines(spark, tables_dir))
-    return storage.write_table(sales, storage.output_path(spark, name), partition_by=["sale_month"])
+    return storage.write_table(sales, storage.job_output(spark, tables_dir, name), partition_by=["sale_month"])
 
 
-def profile_table(spark: SparkSession, sales: DataFrame, name: str = "report_customer_profile") -> DataFrame:
-    return storage.write_table(customers.customer_profile(sales), storage.output_path(spark, name))
+def profile_table(spark: SparkSession, tables_dir: str, sales: DataFrame, name: str = "report_customer_profile") -> DataFrame:
+    return storage.write_table(customers.customer_profile(sales), storage.job_output(spark, tables_dir, name))
 
 
 def chart_reports(sales: DataFrame, profile: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -52,15 +52,16 @@ def publish_sales_reports(spark: SparkSession, tables_dir: str, k: int = 3, seed
     """Write the 14 chart reports, one dataset each; returns (report, n_rows)."""
     storage.ensure_checkpoint_dir(spark)
     sales = sales_table(spark, tables_dir)
-    profile = profile_table(spark, sales)
+    profile = profile_table(spark, tables_dir, sales)
     reports = chart_reports(sales, profile)
     clustered = storage.write_table(
-        segments.cluster_customers(profile, k=k, seed=seed), storage.output_path(spark, "report_segmented_profile")
+        segments.cluster_customers(profile, k=k, seed=seed),
+        storage.job_output(spark, tables_dir, "report_segmented_profile"),
     )
     reports["cluster_category_ranking"] = lambda: segments.cluster_category_ranking(segments.cluster_profiles(clustered))
     counts = []
     for name, build in reports.items():
-        written = storage.write_table(build(), storage.output_path(spark, "reports", name))
+        written = storage.write_table(build(), storage.job_output(spark, tables_dir, "reports", name))
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report string, n_rows bigint")
 
@@ -101,7 +102,9 @@ def marked_series(sales: DataFrame, profile: DataFrame) -> list[DataFrame]:
 def report_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markers of all marked charts in one DataFrame (one job when collected)."""
     sales = cleaning.clean_sales(read_checkout_lines(spark, tables_dir))
-    profile = storage.write_table(customers.customer_profile(sales), storage.output_path(spark, "marker_profile"))
+    profile = storage.write_table(
+        customers.customer_profile(sales), storage.job_output(spark, tables_dir, "marker_profile")
+    )
     frames = marked_series(sales, profile)
     out = frames[0]
     for f in frames[1:]:

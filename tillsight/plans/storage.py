@@ -10,6 +10,7 @@ everything upstream.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,21 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
 
 
+def input_key(tables_dir: str) -> str:
+    """A folder name for the outputs of jobs over ``tables_dir``.
+
+    Jobs over different inputs on one session then never share a table.
+    """
+    path = os.path.abspath(tables_dir)
+    digest = hashlib.sha1(path.encode()).hexdigest()[:10]
+    return f"{os.path.basename(path.rstrip(os.sep)) or 'tables'}-{digest}"
+
+
+def job_output(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where a job over ``tables_dir`` keeps table ``parts``."""
+    return output_path(spark, input_key(tables_dir), *parts)
+
+
 def write_table(
     df: DataFrame,
     path: str,

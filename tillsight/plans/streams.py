@@ -9,7 +9,6 @@ result is unchanged, with no row lost or written twice.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,7 @@ from tillsight.streaming import common, profile, sales, till
 
 
 def stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return storage.output_path(spark, "streams", f"{job}-{digest}")
+    return storage.job_output(spark, tables_dir, "streams", job)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
