@@ -31,7 +31,7 @@ def line(customer_id, major_name, sale_ymd, quantity, amount, unit_price, **extr
         "quantity": _decimal(quantity),
         "amount": _decimal(amount),
         "unit_price": _decimal(unit_price),
-        "promo": "否",
+        "promo": extra.get("promo", "否"),
         "received_at": ARRIVED,
     }
     return tuple(row[f.name] for f in RAW_SCHEMA.fields)

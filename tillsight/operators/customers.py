@@ -60,6 +60,33 @@ def customer_spend(sales: DataFrame) -> DataFrame:
     return with_customer(sales).groupBy("customer_id").agg(net_revenue().alias("total_spend"))
 
 
+def customer_recency(sales: DataFrame) -> DataFrame:
+    """Per customer: first and last visit, visits, net spend and days since the last visit.
+
+    Days are counted to the last sale date of all the lines, which reaches
+    the per-customer rows as one scalar value (a scalar subquery, not a join).
+    Lines are summed per (customer, date) first, so a shared card is spread
+    over many tasks and arrives at the per-customer shuffle as one row a day.
+    """
+    lines = with_customer(sales)
+    days = lines.groupBy("customer_id", "sale_date").agg(sum_cents("amount").alias("cents"))
+    per_customer = days.groupBy("customer_id").agg(
+        F.min("sale_date").alias("first_visit"),
+        F.max("sale_date").alias("last_visit"),
+        F.count(F.lit(1)).alias("visits"),
+        cents_to_money(F.coalesce(F.sum("cents"), F.lit(0))).alias("total_spend"),
+    )
+    end = sales.agg(F.max("sale_date")).scalar()
+    return per_customer.select(
+        "customer_id",
+        "first_visit",
+        "last_visit",
+        "visits",
+        "total_spend",
+        F.datediff(end, F.col("last_visit")).alias("days_since_last_visit"),
+    )
+
+
 def major_categories(sales: DataFrame) -> list[str]:
     """Distinct non-null major category names, sorted by code point.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import iso_week_year
@@ -226,6 +226,115 @@ def monthly_major_category_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+# The till's promotion flag: 是 (on promotion); 否 marks a regular sale.
+PROMO_YES = "是"
+
+
+def _share(part: Column, whole: Column) -> Column:
+    """part / whole as a double; null when the whole is 0 or null."""
+    return F.when(whole != 0, part.cast("double") / whole.cast("double"))
+
+
+def promo_revenue_share(sales: DataFrame) -> DataFrame:
+    """Per month: lines and net revenue in all and on promotion, and the promotion share.
+
+    A line counts as on promotion only when its flag is 是; a missing or other
+    flag counts as a regular sale. Both sums come from one aggregate.
+    """
+    on_promo = F.col("promo") == F.lit(PROMO_YES)
+    per_month = sales.groupBy("sale_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(on_promo, F.lit(1))).alias("promo_lines"),
+        net_revenue().alias("revenue"),
+        net_revenue(F.when(on_promo, F.col("amount"))).alias("promo_revenue"),
+    )
+    return per_month.select(
+        "sale_month",
+        "lines",
+        "promo_lines",
+        "revenue",
+        "promo_revenue",
+        _share(F.col("promo_revenue"), F.col("revenue")).alias("promo_share"),
+    )
+
+
+def category_return_rate(sales: DataFrame) -> DataFrame:
+    """Per (month, major category): how much of what sold came back.
+
+    ``gross_sales`` sums the positive amounts, ``returned_amount`` the negated
+    negative ones; the rates are returned lines over lines and returned amount
+    over gross sales (null when nothing positive sold). Lines without an
+    amount count as lines only.
+    """
+    returned = F.col("amount") < 0
+    per_group = (
+        sales.where(F.col("major_name").isNotNull())
+        .groupBy("sale_month", "major_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(returned, F.lit(1))).alias("return_lines"),
+            net_revenue(F.when(F.col("amount") > 0, F.col("amount"))).alias("gross_sales"),
+            net_revenue(F.when(returned, -F.col("amount"))).alias("returned_amount"),
+        )
+    )
+    return per_group.select(
+        "sale_month",
+        "major_name",
+        "lines",
+        "return_lines",
+        "gross_sales",
+        "returned_amount",
+        _share(F.col("return_lines"), F.col("lines")).alias("line_return_rate"),
+        _share(F.col("returned_amount"), F.col("gross_sales")).alias("amount_return_rate"),
+    )
+
+
+def month_index(month: Column) -> Column:
+    """Months since year 0 of a yyyymm value; null when it names no real month."""
+    mm = month % 100
+    return F.when(mm.between(1, 12), (month / 100).cast("int") * 12 + mm - 1)
+
+
+def previous_month(month: Column) -> Column:
+    """The calendar month before a yyyymm value (201601 -> 201512); null for no real month."""
+    return F.when(month_index(month).isNotNull(), F.when(month % 100 == 1, month - 89).otherwise(month - 1)).cast(
+        "int"
+    )
+
+
+def category_month_over_month(sales: DataFrame) -> DataFrame:
+    """Each major category's monthly net revenue against its previous calendar month.
+
+    ``prev_revenue`` is null when the category sold nothing in the month
+    before (or that month is outside the data, or the row's month is not a
+    real month), and so are ``change`` and ``change_ratio``; the ratio is
+    also null when the previous revenue is 0. The previous month is found
+    with a ``lag`` over each category's months: the window runs over the
+    (month, category) aggregate, one row per category and month, so the
+    lines are scanned once and only that aggregate moves again.
+    """
+    monthly = monthly_major_category_revenue(sales).withColumn("_mi", month_index(F.col("sale_month")))
+    w = Window.partitionBy("major_name").orderBy("_mi")
+    follows = F.lag("_mi").over(w) == F.col("_mi") - 1
+    prev = monthly.select(
+        "major_name",
+        "sale_month",
+        "revenue",
+        previous_month(F.col("sale_month")).alias("prev_month"),
+        F.when(follows, F.lag("revenue").over(w)).alias("prev_revenue"),
+    )
+    change = (F.col("revenue") - F.col("prev_revenue")).cast(MONEY)
+    return prev.select(
+        "major_name",
+        "sale_month",
+        "revenue",
+        "prev_month",
+        "prev_revenue",
+        change.alias("change"),
+        _share(change, F.col("prev_revenue")).alias("change_ratio"),
+    )
+
+
 def approx_distinct_customers_by_month(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month.
 

@@ -217,6 +217,18 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
     return revenue.approx_distinct_customers_by_month(sales_lines(spark, tables_dir))
 
 
+def promo_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.promo_revenue_share(sales_lines(spark, tables_dir))
+
+
+def category_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.category_return_rate(sales_lines(spark, tables_dir))
+
+
+def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.category_month_over_month(sales_lines(spark, tables_dir))
+
+
 # Customers -----------------------------------------------------------------------
 
 
@@ -240,6 +252,10 @@ def customer_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_category_spend(sales_lines(spark, tables_dir))
 
 
+def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_recency(sales_lines(spark, tables_dir))
+
+
 def _customer_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     sales = sales_lines(spark, tables_dir)
     return [
