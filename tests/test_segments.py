@@ -110,3 +110,49 @@ def test_silhouette_by_k_shape(spark):
     rows = segments.silhouette_by_k(storage_profile, ks=(2, 3)).collect()
     assert sorted((r.k, r.metric) for r in rows) == [(2, "euclidean"), (2, "squared_euclidean"), (3, "euclidean"), (3, "squared_euclidean")]
     assert all(-1.0 <= r.silhouette <= 1.0 for r in rows)
+
+
+def _brute_force_silhouette(xs, labels):
+    """Mean Euclidean silhouette over all pairs; a customer alone in its cluster scores 0."""
+    import numpy as np
+
+    x = np.asarray(xs, dtype=float)
+    lab = np.asarray(labels)
+    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    scores = []
+    for i in range(len(x)):
+        own = (lab == lab[i]) & (np.arange(len(x)) != i)
+        if not own.any():
+            scores.append(0.0)
+            continue
+        a = dist[i, own].mean()
+        others = [dist[i, lab == c].mean() for c in set(lab.tolist()) if c != lab[i]]
+        b = min(others)
+        scores.append((b - a) / max(a, b))
+    return float(np.mean(scores))
+
+
+def test_euclidean_silhouette_equals_all_pairs_when_every_customer_is_an_anchor(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    xs = rng.normal(size=(150, 4)) + np.repeat(np.eye(4)[:3] * 3, 50, axis=0)
+    labels = [i // 50 for i in range(150)]
+    # Odd rows: a duplicate of another point and a customer alone in cluster 3.
+    xs = np.vstack([xs, xs[0], [9.0, 9.0, 9.0, 9.0]])
+    labels = labels + [0, 3]
+    points = spark.createDataFrame(
+        [(1000 + i, [float(v) for v in row], c) for i, (row, c) in enumerate(zip(xs, labels))],
+        "customer_id long, p array<double>, cluster int",
+    ).repartition(5)
+    score, anchors = segments.euclidean_silhouette(points, anchors=len(labels))
+    assert anchors == len(labels)
+    assert score == pytest.approx(_brute_force_silhouette(xs, labels), abs=1e-9)
+
+
+def test_euclidean_silhouette_sample_is_the_requested_size(spark):
+    points = spark.createDataFrame(
+        [(i, [float(i % 7), float(i % 3)], i % 2) for i in range(40)], "customer_id long, p array<double>, cluster int"
+    )
+    score, anchors = segments.euclidean_silhouette(points, anchors=10)
+    assert anchors == 10 and -1.0 <= score <= 1.0
