@@ -130,16 +130,17 @@ def _fill_categories(spend: Column, keys: Column) -> Column:
 def _category_spend_long(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Per-customer category maps for many categories, assembled in long form.
 
-    ``categories`` is a one-row frame holding the sorted name array; it is
-    broadcast as a single row no larger than one output map.
+    ``categories`` is a one-row frame holding the sorted name array; it
+    reaches every row as one scalar value, no larger than one output map.
     """
     pairs = lines.groupBy("customer_id", "major_name").agg(net_revenue().alias("spend"))
     maps = pairs.groupBy("customer_id").agg(
         F.map_from_entries(F.collect_list(F.struct("major_name", "spend"))).alias("m")
     )
-    return maps.crossJoin(F.broadcast(categories)).select(
-        "customer_id", _fill_categories(F.col("m"), F.col("names")).alias("category_spend")
-    )
+    # The names arrive as one scalar value; a later projection fills the map,
+    # since a higher-order function may not hold a subquery itself.
+    named = maps.select("customer_id", "m", categories.select("names").scalar().alias("names"))
+    return named.select("customer_id", _fill_categories(F.col("m"), F.col("names")).alias("category_spend"))
 
 
 def _category_names_row(sales: DataFrame) -> DataFrame:
@@ -236,7 +237,8 @@ def customer_profile(sales: DataFrame, categories: Iterable[str] | None = None)
 def _customer_profile_long(lines: DataFrame, categories: DataFrame) -> DataFrame:
     ticket = customer_ticket(lines)
     spend = _category_spend_long(lines.where(F.col("major_name").isNotNull()), categories)
-    filled = ticket.join(spend, "customer_id", "left").crossJoin(F.broadcast(categories))
+    joined = ticket.join(spend, "customer_id", "left")
+    filled = joined.select("*", categories.select("names").scalar().alias("names"))
     empty = F.create_map().cast(f"map<string,{MONEY.simpleString()}>")
     return filled.select(
         "customer_id",

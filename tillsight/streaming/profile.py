@@ -115,10 +115,12 @@ def read_customer_profile(spark: SparkSession, changelog_path: str) -> DataFrame
     latest = changes.groupBy("customer_id").agg(
         F.max_by(F.struct("visits", "total_cents", "names", "cents"), "batch_id").alias("r")
     ).select("customer_id", "r.*")
-    keys = (
+    # Every category name seen, as one value (a scalar subquery over the distinct names).
+    all_names = (
         latest.select(F.explode("names").alias("k"))
         .distinct()
         .agg(F.array_sort(F.collect_list("k")).alias("all_names"))
+        .scalar()
     )
     spend = F.map_from_arrays("names", F.transform("cents", _cents_to_money))
     filled = F.map_from_arrays(
@@ -128,7 +130,7 @@ def read_customer_profile(spark: SparkSession, changelog_path: str) -> DataFrame
     total = _cents_to_money(F.col("total_cents"))
     return (
         latest.where(F.col("customer_id").isNotNull())
-        .crossJoin(F.broadcast(keys))
+        .select("*", all_names.alias("all_names"))
         .select(
             "customer_id",
             "visits",
