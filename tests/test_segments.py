@@ -99,8 +99,7 @@ def test_silhouettes_of_separated_points(spark):
         [(i, [float(x)], i // 3) for i, x in enumerate(xs)], "customer_id long, p array<double>, cluster int"
     )
     assert segments.squared_silhouette(points) == pytest.approx(0.984749, abs=1e-6)
-    score, anchors = segments.euclidean_silhouette(points)
-    assert anchors == 9 and score == pytest.approx(0.888174, abs=1e-6)
+    assert segments.euclidean_silhouette(points) == pytest.approx(0.888174, abs=1e-6)
 
 
 def test_silhouette_by_k_shape(spark):
@@ -132,7 +131,8 @@ def _brute_force_silhouette(xs, labels):
     return float(np.mean(scores))
 
 
-def test_euclidean_silhouette_equals_all_pairs_when_every_customer_is_an_anchor(spark):
+@pytest.mark.parametrize("block_size", [4096, 40, 7])
+def test_euclidean_silhouette_equals_all_pairs(spark, block_size):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -145,14 +145,12 @@ def test_euclidean_silhouette_equals_all_pairs_when_every_customer_is_an_anchor(
         [(1000 + i, [float(v) for v in row], c) for i, (row, c) in enumerate(zip(xs, labels))],
         "customer_id long, p array<double>, cluster int",
     ).repartition(5)
-    score, anchors = segments.euclidean_silhouette(points, anchors=len(labels))
-    assert anchors == len(labels)
+    score = segments.euclidean_silhouette(points, block_size=block_size)
     assert score == pytest.approx(_brute_force_silhouette(xs, labels), abs=1e-9)
 
 
-def test_euclidean_silhouette_sample_is_the_requested_size(spark):
+def test_euclidean_silhouette_of_identical_points_is_zero(spark):
     points = spark.createDataFrame(
-        [(i, [float(i % 7), float(i % 3)], i % 2) for i in range(40)], "customer_id long, p array<double>, cluster int"
+        [(i, [1.0, 2.0], i % 2) for i in range(6)], "customer_id long, p array<double>, cluster int"
     )
-    score, anchors = segments.euclidean_silhouette(points, anchors=10)
-    assert anchors == 10 and -1.0 <= score <= 1.0
+    assert segments.euclidean_silhouette(points, block_size=2) == 0.0
