@@ -154,3 +154,9 @@ def test_euclidean_silhouette_of_identical_points_is_zero(spark):
         [(i, [1.0, 2.0], i % 2) for i in range(6)], "customer_id long, p array<double>, cluster int"
     )
     assert segments.euclidean_silhouette(points, block_size=2) == 0.0
+
+
+def test_default_block_size_grows_with_customers_and_is_bounded():
+    assert segments.default_block_size(1_000, 8) == 4096
+    assert segments.default_block_size(100_000, 8) == 17_678
+    assert segments.default_block_size(27_000_000, 8_000) == 50_000
