@@ -4,8 +4,8 @@ A noisy channel model restores words written with look-alike characters
 (``1d10t``), single spaced letters (``i d i o t``) or stretched letters
 (``idiooot``): each written character has a few letters it may stand for, and a
 Viterbi search finds the likeliest word under a character trigram model
-counted over all documents. The restored text is then scored by the words that
-labelled toxic documents use significantly more often.
+counted over all documents. The restored text is then scored by the words and
+word stems that labelled toxic documents alone use, in many different contexts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import ids_and_texts, map_texts
+from tillsight.llm.tables import ids_and_texts, map_texts, stored
 
 #: What a written character may stand for, besides itself.
 LOOKALIKES = {
@@ -34,6 +34,11 @@ EDGES = ".,;:!?\"'()[]{}<>#%&*$|`~_-=+/\\"
 SIGNS = 28
 CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
 MAX_DISGUISED = 24
+#: Letters of the stems that stand for all forms of a word.
+STEMS = (4, 5, 6)
+#: A telling term is so many times likelier to be in a toxic document than in a clean one.
+MIN_ODDS = 20
+MAX_TERMS = 10_000
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
@@ -111,11 +116,27 @@ def restored_words(text: str, decode) -> set[str]:
     return plain
 
 
-def toxic_words(labelled: DataFrame, model: np.ndarray) -> tuple[float, dict[str, float]]:
-    """Learn from rows (label 0 or 1, text): the base log odds and word weights.
+def stems(words: Iterable[str]) -> set[str]:
+    """The words, and what longer ones begin with, marked by a star."""
+    return {w for w in words if w} | {f"{w[:k]}*" for w in words if len(w) > min(STEMS) for k in STEMS if len(w) > k}
 
-    Only words whose documents differ between the labels far beyond chance,
-    for as many words as were compared, get a weight.
+
+def _telling(counts: DataFrame, n0: int, n1: int, compared: int) -> DataFrame:
+    """Rows (term, clean, toxic) found in toxic documents far beyond chance."""
+    both = F.col("clean") + F.col("toxic")
+    part = lambda n, share: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / both / share)).otherwise(0.0)
+    ratio = 2 * (part("clean", n0 / (n0 + n1)) + part("toxic", n1 / (n0 + n1)))
+    # The best of N terms reaches about 2 log N by chance; 6 more is a chance of one in twenty.
+    return counts.where((F.col("toxic") > MIN_ODDS * F.col("clean")) & (ratio > 2 * math.log(max(compared, 2)) + 6)).orderBy(ratio.desc(), "term")
+
+
+def toxic_terms(labelled: DataFrame, model: np.ndarray) -> tuple[float, dict[str, float]]:
+    """Learn from rows (label 0 or 1, text): the base log odds and term weights.
+
+    Terms are words and stems. First the documents with each term are counted.
+    Copies of one toxic document would make all of its words look toxic, so
+    the different neighbours of the telling terms are counted next, and what
+    always stands in the same context is dropped.
     """
 
     def start():
@@ -124,30 +145,49 @@ def toxic_words(labelled: DataFrame, model: np.ndarray) -> tuple[float, dict[str
         def work(labels: list, texts: list) -> Iterable[dict]:
             counts = (Counter(), Counter())
             for label, text in zip(labels, texts, strict=True):
-                counts[label].update(restored_words(text, decode) | {""})
-            words = list(counts[0].keys() | counts[1].keys())
-            yield {"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]}
+                counts[label].update(stems(restored_words(text, decode)) | {""})
+            terms = list(counts[0].keys() | counts[1].keys())
+            yield {"term": terms, "clean": [counts[0][w] for w in terms], "toxic": [counts[1][w] for w in terms]}
 
         return work
 
     counts = (
-        map_texts(labelled, start, "word string, clean long, toxic long")
-        .groupBy("word")
+        map_texts(labelled, start, "term string, clean long, toxic long")
+        .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
-    total = counts.where("word = ''").first()
+    counts = stored(counts, "term-counts")
+    total = counts.where("term = ''").first()
     n0, n1 = (total["clean"], total["toxic"]) if total else (0, 0)
     base = math.log((n1 + 0.5) / (n0 + 0.5))
     if not n0 or not n1:
         return base, {}
-    # The log likelihood ratio of a word's counts, and what the best of N words reaches by chance.
-    of = lambda n, all_n, part: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col("clean") + F.col("toxic")) / (all_n / part))).otherwise(0.0)
-    ratio = 2 * (of("clean", n0, n0 + n1) + of("toxic", n1, n0 + n1))
-    bound = 2 * math.log(max(counts.count(), 2)) + 4
-    more = F.col("toxic") / n1 > F.col("clean") / n0
-    found = counts.where((F.col("word") != "") & more & (ratio > bound)).orderBy(ratio.desc(), "word").limit(10_000)
-    weight = lambda r: math.log((r["toxic"] + 0.5) / (n1 + 1)) - math.log((r["clean"] + 0.5) / (n0 + 1))
-    return base, {r["word"]: weight(r) for r in found.collect()}
+    compared = counts.count()
+    chosen = {r["term"] for r in _telling(counts.where("term != ''"), n0, n1, compared).limit(MAX_TERMS).collect()}
+
+    def start_contexts():
+        def work(labels: list, texts: list) -> Iterable[dict]:
+            seen = set()
+            for label, text in zip(labels, texts, strict=True):
+                words = ["", *text.lower().split(), ""]
+                for before, word, after in zip(words, words[1:-1], words[2:], strict=False):
+                    seen.update((term, f"{before} {after}", label) for term in chosen & stems([word.strip(EDGES)]))
+            yield dict(zip(("term", "context", "label"), zip(*seen, strict=True) if seen else ([], [], []), strict=True))
+
+        return work
+
+    contexts = (
+        map_texts(labelled, start_contexts, "term string, context string, label int")
+        .distinct()
+        .groupBy("term")
+        .agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
+    )
+    weights: dict[str, float] = {}
+    for r in sorted(_telling(contexts, n0, n1, compared).collect(), key=lambda r: len(r["term"].rstrip("*"))):
+        # A stem speaks for all that begins with it.
+        if not any(f"{r['term'][:k]}*" in weights for k in STEMS):
+            weights[r["term"]] = math.log((r["toxic"] + 0.5) / (r["clean"] + 0.5)) - base
+    return base, weights
 
 
 def score_documents(
@@ -173,14 +213,14 @@ def score_documents(
     # At most about max_labelled rows of two numbers.
     labelled = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
     counts = character_counts(docs)
-    base, weights = toxic_words(labelled, log_model(counts))
-    model = log_model(counts, weights)
+    base, weights = toxic_terms(labelled, log_model(counts))
+    model = log_model(counts, [w for w in weights if w[-1] != "*"])
 
     def start():
         decode = lru_cache(100_000)(lambda word: restore(word, model))
 
         def work(ids: list, texts: list) -> Iterable[dict]:
-            odds = [base + sum(weights[w] for w in weights.keys() & restored_words(text, decode)) for text in texts]
+            odds = [base + sum(weights[w] for w in weights.keys() & stems(restored_words(text, decode))) for text in texts]
             scores = [1 / (1 + math.exp(-min(max(x, -500), 500))) for x in odds]
             yield {"doc_id": ids, "score": scores, "predicted": [int(s >= threshold) for s in scores]}
 
