@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import ids_and_texts, map_texts, stored
+from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
-#: Chunks of text whose ids a task remembers before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+#: Chunks of text whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_CHUNKS = 1_000_000
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {"": b""}
+        known: dict[str, bytes] = vars(worker_memory("chunk_ids")).setdefault(tokenizer_file, {"": b""})
         end = np.uint32(end_id).astype("<u4").tobytes()
 
         def work(ids: list, texts: list) -> Iterable[dict]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -63,3 +65,8 @@ def map_texts(
 
 def _column(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
+def worker_memory(name: str) -> types.ModuleType:
+    """A namespace that outlives a task: Spark reuses its Python workers."""
+    return sys.modules.setdefault(f"tillsight_worker_{name}", types.ModuleType(name))
