@@ -25,19 +25,29 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
 #: Chunks of text whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 1_500_000
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 
 
+def _word_and_mark(chunk: str) -> tuple[str, str]:
+    """Split a chunk so that few different words need the tokenizer.
+
+    The tokenizer ignores case and always parts a letter from a full stop or
+    comma after it. Only letters whose lower case is one letter are changed.
+    """
+    word = chunk.lower() if max(chunk) < "\u0130" else chunk
+    return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 1) -> DataFrame:
     """Tokenise each text, add ``end_id``, and cut what exceeds ``max_tokens``.
 
     Returns doc_id, piece (from 0), start (ids of the document before it),
     length and ids_crc32 (CRC-32 of the ids as little-endian unsigned 32-bit
     numbers). A null text counts as empty and gives one piece with ``end_id``
-    alone. The tokenizer must never join text across blanks or newlines, so
-    each blank-separated chunk is tokenised once and remembered.
+    alone. The tokenizer must ignore case and never join text across blanks or
+    newlines, so each blank-separated chunk is tokenised once and remembered.
     """
 
     def start():
@@ -54,11 +64,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                 if len(known) > REMEMBERED_CHUNKS:
                     known.clear()
                     known[""] = b""
-                new = list(set().union(*chunks).difference(known))
-                for first in range(0, len(new), 20_000):
-                    some = new[first : first + 20_000]
-                    for chunk, e in zip(some, tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                        known[chunk] = np.array(e.ids, "<u4").tobytes()
+                parts = {chunk: _word_and_mark(chunk) for chunk in set().union(*chunks).difference(known)}
+                new = list({x for pair in parts.values() for x in pair}.difference(known))
+                for word, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+                    known[word] = np.array(e.ids, "<u4").tobytes()
+                for chunk, (word, mark) in parts.items():
+                    known[chunk] = known[word] + known[mark]
                 rows = []
                 for doc_id, words in zip(ids[at : at + 200], chunks, strict=True):
                     tokens = b"".join(map(known.__getitem__, words)) + end
