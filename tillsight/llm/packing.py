@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
-#: Chunks of text whose ids a Python worker remembers before it starts afresh.
+#: Chunks of text whose ids a Python worker remembers before it drops the later half.
 REMEMBERED_CHUNKS = 1_500_000
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
@@ -62,8 +63,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             for at in range(0, len(texts), 200):
                 chunks = [t.replace("\n", " ").split(" ") for t in texts[at : at + 200]]
                 if len(known) > REMEMBERED_CHUNKS:
+                    # Common chunks came first.
+                    common = dict(islice(known.items(), REMEMBERED_CHUNKS // 2))
                     known.clear()
-                    known[""] = b""
+                    known.update(common)
                 parts = {chunk: _word_and_mark(chunk) for chunk in set().union(*chunks).difference(known)}
                 new = list({x for pair in parts.values() for x in pair}.difference(known))
                 for word, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
