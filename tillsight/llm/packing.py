@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
 #: Chunks of text whose ids a Python worker remembers before it drops the later half.
-REMEMBERED_CHUNKS = 1_500_000
+REMEMBERED_CHUNKS = 1_200_000
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 
@@ -107,7 +107,7 @@ def best_filling(prices: np.ndarray, size: int) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
-def plan_fillings(counts: np.ndarray, size: int, steps: int = 200, rate: float = 0.5) -> list[tuple[int, dict[int, int]]]:
+def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float = 0.5) -> list[tuple[int, dict[int, int]]]:
     """How often to use which filling so that every piece has a place.
 
     ``counts[l]`` is the number of pieces of length l. Returns (times,

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import chunk_dedup, decontamination, licenses, line_quality, packing, secrets, toxicity
+from tillsight.llm import chunk_dedup, decontamination, jaccard, licenses, line_quality, packing, secrets, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def chunk_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return decontamination.find_contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return jaccard.near_duplicate_groups(read(spark, tables_dir, "documents"))
