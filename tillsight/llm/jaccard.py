@@ -76,8 +76,9 @@ def document_sets(texts: DataFrame) -> DataFrame:
 
 
 def own_shingles(texts: DataFrame, n_shingles: int) -> DataFrame:
-    """For each digest, how many of half of its shingles no other set has."""
+    """For each digest, how many of half of its shingles no other set has, if any."""
     buckets = max(1, -(-n_shingles // 2 // COUNTED_TOGETHER))
+    sums = pa.schema([("part", pa.int32()), ("digests", pa.binary()), ("n_own", pa.binary())])
 
     def start():
         def work(_: list, batch: list) -> Iterable[dict]:
@@ -119,11 +120,18 @@ def own_shingles(texts: DataFrame, n_shingles: int) -> DataFrame:
         twice = np.unique(both[1:][both[1:] == both[:-1]])
         own = ~np.isin(shingles, twice, assume_unique=False)
         n_own = np.add.reduceat(own, np.cumsum(counts) - counts, dtype=np.int64) if len(counts) else counts
-        return pa.table({"digest": digests, "n_own": pa.array(n_own, pa.int64())})
+        parts = digests.view(np.uint64) % np.uint64(buckets)
+        packed = [(p, digests[parts == p].tobytes(), n_own[parts == p].tobytes()) for p in range(buckets)]
+        return pa.table(dict(zip(("part", "digests", "n_own"), zip(*packed, strict=True), strict=True)), schema=sums)
+
+    def add(table: pa.Table) -> pa.Table:
+        digests, n_own = (np.frombuffer(b"".join(table[n].to_pylist()), np.int64) for n in ("digests", "n_own"))
+        values, where = np.unique(digests, return_inverse=True)
+        return pa.table({"digest": values, "n_own": np.bincount(where, n_own, len(values)).astype(np.int64)})
 
     packed = map_texts(texts, start, "bucket int, digests binary, counts binary, shingles binary, shared binary")
-    counted = packed.groupBy("bucket").applyInArrow(count, "digest long, n_own long")
-    return counted.groupBy("digest").agg(F.sum("n_own").alias("n_own"))
+    counted = packed.groupBy("bucket").applyInArrow(count, "part int, digests binary, n_own binary")
+    return counted.groupBy("part").applyInArrow(add, "digest long, n_own long")
 
 
 def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -266,7 +274,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     table = stored(document_sets(texts), "shingle-counts")
     classes = table.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"))
     total = table.agg(F.sum("n_shingles")).first()[0] or 0
-    near = classes.join(own_shingles(texts, total), "digest").where(F.col("n_own") * 100 <= F.col("n") * (100 - MIN_PERCENT))
+    n_own = F.coalesce("n_own", F.lit(0))
+    near = classes.join(own_shingles(texts, total), "digest", "left").where(n_own * 100 <= F.col("n") * (100 - MIN_PERCENT))
     sets = stored(_sets_of(texts, stored(near.select(F.col("node").alias("doc_id")), "near-ids")), "near-sets")
 
     rarest = stored(_rarest(sets), "rarest-shingles")
