@@ -30,14 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
-from tillsight.llm.tables import ids_and_texts, map_texts, stored
+from tillsight.llm.tables import ids_and_texts, map_texts, sent_if_small, stored
 
 MIN_PERCENT = 75
 WORDS = 5
 #: Shingles counted together in one task, and those of a block of a family.
 COUNTED_TOGETHER, BLOCK_SHINGLES = 3_000_000, 500_000
-#: Document ids up to which a list of ids is sent to every task.
-MAX_BROADCAST_IDS = 2_000_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 BITS, FAN_OUT = 1024, 8
 
@@ -144,8 +142,7 @@ def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
 
         return work
 
-    few = nodes.count() <= MAX_BROADCAST_IDS
-    chosen = texts.join(F.broadcast(nodes) if few else nodes, "doc_id", "left_semi")
+    chosen = texts.join(sent_if_small(nodes), "doc_id", "left_semi")
     return map_texts(chosen, start, "node long, n long, shingles array<long>")
 
 

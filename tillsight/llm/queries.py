@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import chunk_dedup, decontamination, jaccard, licenses, line_quality, packing, secrets, toxicity
+from tillsight.llm import chunk_dedup, decontamination, jaccard, licenses, line_quality, packing, secrets, suffix_dedup, toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word shingles."""
     return jaccard.near_duplicate_groups(read(spark, tables_dir, "documents"))
+
+
+def exactly_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when repeated strings of 50 bytes are removed."""
+    return suffix_dedup.remove_repeated_bytes(read(spark, tables_dir, "documents")).drop("kept")

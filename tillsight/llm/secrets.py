@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import ids_and_texts, map_texts, stored
+from tillsight.llm.tables import ids_and_texts, map_texts, sent_if_small, stored
 
 #: Patterns by kind, with the group whose length counts and its least length.
 PATTERNS = {
@@ -34,6 +34,7 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
+KINDS = [*PATTERNS, "random"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 ENCODINGS = (
     "0123456789abcdef",
@@ -94,21 +95,15 @@ def _scan(text: str) -> tuple[list[tuple[int, int, int]], list[dict]]:
     return spans, others
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFrame:
-    """One row per document with its secrets; a null text counts as empty.
-
-    n_assign, n_access, n_hex and n_random count the spans of each kind;
-    ``base_sha256`` is the digest of the pattern spans and ``spans`` lists all
-    of them as kind:start:end (code points, end exclusive) by start, then kind.
-    """
-    kinds = list(PATTERNS)
+def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFrame:
+    """doc_id, base_sha256 and ``spans`` (start, kind, end), sorted; see ``scan_secrets``."""
 
     def start():
         def work(ids: list, texts: list) -> Iterable[dict]:
             out = {"doc_id": ids, "found": [], "base_sha256": [], "others": []}
             for text in texts:
                 spans, others = _scan(text)
-                listed = ",".join(f"{kinds[k]}:{s}:{e}" for s, k, e in spans)
+                listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
                 out["base_sha256"].append(hashlib.sha256(listed.encode()).hexdigest())
                 out["found"].append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
                 out["others"].append(others)
@@ -123,17 +118,46 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFram
     table = stored(map_texts(ids_and_texts(docs), start, schema), "secret-spans")
     bounds = F.array(*map(F.lit, _bounds(table, false_discovery_rate)))
     reported = F.filter("others", lambda o: o["p"] >= F.get(bounds, o["size"]))
-    added = F.transform(reported, lambda o: F.struct(o["start"].alias("start"), F.lit(len(kinds)).alias("kind"), o["end"].alias("end")))
-    names = F.array(*map(F.lit, [*kinds, "random"]))
+    kind = F.lit(KINDS.index("random")).alias("kind")
+    added = F.transform(reported, lambda o: F.struct(o["start"].alias("start"), kind, o["end"].alias("end")))
+    return table.select("doc_id", "base_sha256", F.array_sort(F.concat("found", added)).alias("spans"))
+
+
+def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.1) -> DataFrame:
+    """One row per document with its secrets; a null text counts as empty.
+
+    n_assign, n_access, n_hex and n_random count the spans of each kind;
+    ``base_sha256`` is the digest of the pattern spans and ``spans`` lists all
+    of them as kind:start:end (code points, end exclusive) by start, then kind.
+    """
+    names = F.array(*map(F.lit, KINDS))
     text = lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])
-    count = lambda k: F.size(F.filter("all", lambda s: s["kind"] == k)).cast("long")
-    return table.withColumn("all", F.array_sort(F.concat("found", added))).select(
-        "doc_id",
-        *[count(k).alias(f"n_{name}") for k, name in enumerate(kinds)],
-        "base_sha256",
-        F.array_join(F.transform("all", text), ",").alias("spans"),
-        count(len(kinds)).alias("n_random"),
+    count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
+    counts = [count(k) for k in range(len(KINDS))]
+    listed = F.array_join(F.transform("spans", text), ",").alias("spans")
+    return secret_spans(docs, false_discovery_rate).select("doc_id", *counts[:-1], "base_sha256", listed, counts[-1])
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]", false_discovery_rate: float = 0.1) -> DataFrame:
+    """The documents as they are, but with ``mask`` in place of each secret.
+
+    Overlapping secrets get one mask. Documents without an id are not masked,
+    and ids must differ.
+    """
+    spans = secret_spans(docs.where("doc_id is not null"), false_discovery_rate).where(F.size("spans") > 0)
+    spans = stored(spans.select(F.col("doc_id").alias("masked_id"), "spans"), "secrets")
+    cut = lambda text, a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
+    put = lambda done, s: F.struct(
+        F.when(s["start"] >= done["at"], F.concat(done["text"], cut(F.col("text"), done["at"], s["start"]), F.lit(mask)))
+        .otherwise(done["text"])
+        .alias("text"),
+        F.greatest(done["at"], s["end"]).alias("at"),
     )
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+    masked = F.aggregate(spans["spans"], begin, put, lambda done: F.concat(done["text"], cut(F.col("text"), done["at"], F.length("text"))))
+    joined = docs.join(sent_if_small(spans), F.col("doc_id") == F.col("masked_id"), "left")
+    text = F.when(spans["spans"].isNotNull(), masked).otherwise(F.col("text")).alias("text")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 
 def _bounds(table: DataFrame, rate: float) -> list[float]:

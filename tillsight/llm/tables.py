@@ -33,6 +33,21 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+#: Document ids up to which a list of ids is sent to every task.
+MAX_BROADCAST_IDS = 2_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """Have a stored table sent to every task when it has few enough rows."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_IDS else rows
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among those of ``unwanted``, with all their columns."""
+    ids = stored(unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct(), "unwanted-ids")
+    return docs.join(sent_if_small(ids), F.col("doc_id") == F.col("unwanted_id"), "left_anti")
+
+
 def map_texts(
     docs: DataFrame,
     start: Callable[[], Callable[[list, list], Iterable[dict]]],
