@@ -32,8 +32,8 @@ from tillsight.llm.tables import ids_and_texts, map_texts, sent_if_small, stored
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose anchors are counted in one task, or whose surroundings are sorted in one.
-COUNTED_BYTES, SORTED_BYTES = 48_000_000, 24_000_000
-BATCH_BYTES = 4_000_000
+COUNTED_BYTES, SORTED_BYTES = 48_000_000, 6_000_000
+BATCH_BYTES, BATCH_ROWS = 4_000_000, 100_000
 TABLE = np.random.default_rng(3).integers(0, 2**64, 256, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -162,10 +162,16 @@ def repeated_spans(texts: DataFrame, shared: DataFrame, parts: int) -> DataFrame
 
     def start():
         def work(keys: list, batch: list) -> Iterable[dict]:
-            rows: dict[str, list] = {n: [] for n in ("part", "doc_id", "start", "text", "settled")}
+            names = ("part", "doc_id", "start", "text", "settled")
+            rows: dict[str, list] = {n: [] for n in names}
             order = sorted(range(len(batch)), key=lambda i: keys[0][i])
             seen: dict[bytes, int] = {}
             for i in order:
+                if len(rows["part"]) > BATCH_ROWS:
+                    yield rows
+                    rows = {n: [] for n in names}
+                    if len(seen) > 4 * BATCH_ROWS:
+                        seen.clear()
                 raw, doc_id = batch[i].encode(), keys[0][i]
                 first, last, hashes = anchor_runs(np.frombuffer(raw, np.uint8), np.array([len(raw)]))
                 chosen = np.frombuffer(keys[1][i], np.uint32)
