@@ -33,7 +33,7 @@ from tillsight.llm.tables import ids_and_texts, map_texts, sent_if_small, stored
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text whose anchors are counted in one task, or whose surroundings are sorted in one.
 COUNTED_BYTES, SORTED_BYTES = 48_000_000, 6_000_000
-BATCH_BYTES, BATCH_ROWS = 4_000_000, 100_000
+BATCH_BYTES, BATCH_ROWS = 1_000_000, 100_000
 TABLE = np.random.default_rng(3).integers(0, 2**64, 256, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -162,59 +162,67 @@ def repeated_spans(texts: DataFrame, shared: DataFrame, parts: int) -> DataFrame
 
     def start():
         def work(keys: list, batch: list) -> Iterable[dict]:
-            names = ("part", "doc_id", "start", "text", "settled")
-            rows: dict[str, list] = {n: [] for n in names}
-            order = sorted(range(len(batch)), key=lambda i: keys[0][i])
+            names = ("part", "doc_id", "start", "end", "text", "anchor")
             seen: dict[bytes, int] = {}
-            for i in order:
-                if len(rows["part"]) > BATCH_ROWS:
-                    yield rows
-                    rows = {n: [] for n in names}
-                    if len(seen) > 4 * BATCH_ROWS:
-                        seen.clear()
-                raw, doc_id = batch[i].encode(), keys[0][i]
-                first, last, hashes = anchor_runs(np.frombuffer(raw, np.uint8), np.array([len(raw)]))
-                chosen = np.frombuffer(keys[1][i], np.uint32)
-                to = (hashes[chosen] % np.uint64(parts)).tolist()
-                for a, b, part in zip(first[chosen].tolist(), (last[chosen] + LENGTH).tolist(), to, strict=True):
-                    text = raw[a:b]
-                    settled = seen.setdefault(text, doc_id) < doc_id
-                    rows["part"].append(doc_id % parts if settled else part)
-                    rows["doc_id"].append(doc_id)
-                    rows["start"].append(a)
-                    rows["text"].append(b"" if settled else text)
-                    rows["settled"].append(b - a if settled else 0)
-            yield rows
+            for some, data, ends in _batches(batch):
+                rows: dict[str, list] = {n: [] for n in names}
+                first, last, hashes = anchor_runs(np.frombuffer(data, np.uint8), ends)
+                doc = np.searchsorted(ends, first, "right")
+                runs_before, begin = np.searchsorted(doc, np.arange(len(ends))), ends - np.diff(ends, prepend=0)
+                for i in sorted(range(len(some)), key=lambda i: keys[0][some[i]]):
+                    doc_id, at = keys[0][some[i]], int(begin[i])
+                    chosen = np.frombuffer(keys[1][some[i]], np.uint32) + runs_before[i]
+                    anchors = (hashes[chosen] >> np.uint64(33)).tolist()
+                    spans = zip(first[chosen].tolist(), (last[chosen] + LENGTH).tolist(), anchors, strict=True)
+                    for a, b, anchor in spans:
+                        text = data[a:b]
+                        settled = seen.setdefault(text, doc_id) < doc_id
+                        row = (doc_id if settled else anchor) % parts, doc_id, a - at, b - at, b"" if settled else text, anchor
+                        for name, value in zip(names, row, strict=True):
+                            rows[name].append(value)
+                if len(seen) > 4 * BATCH_ROWS:
+                    seen.clear()
+                yield rows
 
         return work
 
     def find(table: pa.Table) -> pa.Table:
-        doc, begin, size = (table[n].to_numpy() for n in ("doc_id", "start", "settled"))
+        doc, begin, end, anchor = (table[n].to_numpy() for n in ("doc_id", "start", "end", "anchor"))
         texts = table["text"].to_pylist()
-        done, open_ = np.flatnonzero(size > 0), np.flatnonzero(size == 0)
-        out = [doc[done]], [begin[done]], [begin[done] + size[done]]
-        if len(open_):
-            data = np.frombuffer(b"".join([texts[i] for i in open_]), np.uint8)
-            sizes = np.array([len(texts[i]) for i in open_])
-            ends = np.cumsum(sizes)
+        # Of equal surroundings only the least document's are sorted; the others are lost.
+        numbers: dict[bytes, int] = {}
+        number = np.array([numbers.setdefault(t, len(numbers)) for t in texts], np.int64)
+        least = np.full(len(numbers), np.iinfo(np.int64).max)
+        np.minimum.at(least, number, doc)
+        gone = doc > least[number]
+        if b"" in numbers:
+            gone |= number == numbers[b""]
+        out = [doc[gone]], [begin[gone]], [end[gone]]
+        # An anchor whose surroundings are all equal needs no sorting.
+        kinds = np.unique(np.stack([anchor[~gone], number[~gone]]), axis=1)[0]
+        anchors, times = np.unique(kinds, return_counts=True)
+        rest = np.flatnonzero(~gone & np.isin(anchor, anchors[times > 1]))
+        if len(rest):
+            data = np.frombuffer(b"".join([texts[i] for i in rest]), np.uint8)
+            sizes = end[rest] - begin[rest]
             n_starts = sizes - LENGTH + 1
             within = np.arange(n_starts.sum()) - np.repeat(np.cumsum(n_starts) - n_starts, n_starts)
-            row = np.repeat(np.arange(len(open_)), n_starts)
-            bucket = refine_buckets(data, (ends - sizes)[row] + within)
-            owner = doc[open_][row]
-            least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, bucket, owner)
-            lost = np.flatnonzero(owner > least[bucket])
+            row = np.repeat(np.arange(len(rest)), n_starts)
+            bucket = refine_buckets(data, (np.cumsum(sizes) - sizes)[row] + within)
+            owner = doc[rest][row]
+            first = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first, bucket, owner)
+            lost = np.flatnonzero(owner > first[bucket])
             if len(lost):
                 new = np.flatnonzero(np.r_[True, (np.diff(lost) != 1) | (row[lost[1:]] != row[lost[:-1]])])
                 a, b = lost[new], lost[np.r_[new[1:], len(lost)] - 1]
                 out[0].append(owner[a])
-                out[1].append(begin[open_][row[a]] + within[a])
-                out[2].append(begin[open_][row[b]] + within[b] + LENGTH)
+                out[1].append(begin[rest][row[a]] + within[a])
+                out[2].append(begin[rest][row[b]] + within[b] + LENGTH)
         return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in out], names=["doc_id", "start", "end"])
 
     joined = texts.join(shared, "doc_id").select("doc_id", "runs", "text")
-    around = map_texts(joined, start, "part long, doc_id long, start long, text binary, settled long")
+    around = map_texts(joined, start, "part int, doc_id long, start int, end int, text binary, anchor int")
     return around.groupBy("part").applyInArrow(find, "doc_id long, start long, end long")
 
 
