@@ -104,7 +104,7 @@ def test_profile(sales):
     assert merged[4].category_spend is None and merged[4].visits == 1
 
 
-# The whole history of one customer, values made up for the test.
+# The whole purchase history of one customer, from a published example.
 CUSTOMER_ZERO = [
     line(0, "蔬果", 20150101, "8.000", "4.00", "2.00"),
     line(0, "蔬果", 20150101, "0.830", "1.64", "1.98"),

@@ -99,7 +99,6 @@ def test_silhouettes_of_separated_points(spark):
         [(i, [float(x)], i // 3) for i, x in enumerate(xs)], "customer_id long, p array<double>, cluster int"
     )
     assert segments.squared_silhouette(points) == pytest.approx(0.984749, abs=1e-6)
-    assert segments.euclidean_silhouette(points) == pytest.approx(0.888174, abs=1e-6)
 
 
 def test_silhouette_by_k_shape(spark):
@@ -111,52 +110,42 @@ def test_silhouette_by_k_shape(spark):
     assert all(-1.0 <= r.silhouette <= 1.0 for r in rows)
 
 
-def _brute_force_silhouette(xs, labels):
-    """Mean Euclidean silhouette over all pairs; a customer alone in its cluster scores 0."""
-    import numpy as np
+def _points(spark, xs, labels):
+    rows = [(1000 + i, [float(v) for v in x], c) for i, (x, c) in enumerate(zip(xs, labels))]
+    return spark.createDataFrame(rows, "customer_id long, p array<double>, cluster int").repartition(5)
 
-    x = np.asarray(xs, dtype=float)
-    lab = np.asarray(labels)
-    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-    scores = []
-    for i in range(len(x)):
-        own = (lab == lab[i]) & (np.arange(len(x)) != i)
-        if not own.any():
-            scores.append(0.0)
-            continue
-        a = dist[i, own].mean()
-        others = [dist[i, lab == c].mean() for c in set(lab.tolist()) if c != lab[i]]
-        b = min(others)
-        scores.append((b - a) / max(a, b))
-    return float(np.mean(scores))
-
-
-@pytest.mark.parametrize("block_size", [4096, 40, 7])
-def test_euclidean_silhouette_equals_all_pairs(spark, block_size):
-    import numpy as np
 
+def test_center_silhouette_equals_numpy(spark):
     rng = np.random.default_rng(7)
     xs = rng.normal(size=(150, 4)) + np.repeat(np.eye(4)[:3] * 3, 50, axis=0)
-    labels = [i // 50 for i in range(150)]
     # Odd rows: a duplicate of another point and a customer alone in cluster 3.
     xs = np.vstack([xs, xs[0], [9.0, 9.0, 9.0, 9.0]])
-    labels = labels + [0, 3]
-    points = spark.createDataFrame(
-        [(1000 + i, [float(v) for v in row], c) for i, (row, c) in enumerate(zip(xs, labels))],
-        "customer_id long, p array<double>, cluster int",
-    ).repartition(5)
-    score = segments.euclidean_silhouette(points, block_size=block_size)
-    assert score == pytest.approx(_brute_force_silhouette(xs, labels), abs=1e-9)
-
-
-def test_euclidean_silhouette_of_identical_points_is_zero(spark):
-    points = spark.createDataFrame(
-        [(i, [1.0, 2.0], i % 2) for i in range(6)], "customer_id long, p array<double>, cluster int"
-    )
-    assert segments.euclidean_silhouette(points, block_size=2) == 0.0
-
-
-def test_default_block_size_grows_with_customers_and_is_bounded():
-    assert segments.default_block_size(1_000, 8) == 4096
-    assert segments.default_block_size(100_000, 8) == 17_678
-    assert segments.default_block_size(27_000_000, 8_000) == 50_000
+    labels = np.array([i // 50 for i in range(150)] + [0, 3])
+    means = np.array([xs[labels == j].mean(axis=0) for j in range(4)])
+    d = np.sqrt(((xs[:, None] - means[None]) ** 2).sum(axis=2))
+    own = d[np.arange(len(xs)), labels]
+    other = np.where(np.arange(4) == labels[:, None], np.inf, d).min(axis=1)
+    scores = np.where(labels == 3, 0.0, (other - own) / np.maximum(own, other))
+    assert segments.center_silhouette(_points(spark, xs, labels.tolist())) == pytest.approx(scores.mean(), abs=1e-9)
+
+
+def test_center_silhouette_of_identical_points_is_zero(spark):
+    assert segments.center_silhouette(_points(spark, [[1.0, 2.0]] * 6, [0, 1] * 3)) == 0.0
+
+
+def test_refinement_from_poor_centers_ends_at_a_fixed_point(spark):
+    rng = np.random.default_rng(1)
+    xs = np.sort(rng.uniform(size=600)) ** 2
+    points = _points(spark, xs[:, None], [0] * 600).drop("cluster").checkpoint()
+    rows = segments.refine_to_fixed_point(points, [[0.0], [1e-4], [2e-4]], 3).collect()
+    x, c = np.array([r.p[0] for r in rows]), np.array([r.cluster for r in rows])
+    means = np.array([x[c == j].mean() for j in range(3)])
+    assert np.all(np.abs(x - means[c]) <= np.abs(x[:, None] - means).min(axis=1) + 1e-9)
+
+
+def test_cluster_means_are_not_rounded(spark):
+    rows = [(i, v, Decimal(t), {"A": Decimal(t)}, Decimal(t), 0) for i, v, t in ((1, 22, "0.01"), (2, 23, "0.01"), (3, 23, "0.02"))]
+    schema = "customer_id long, visits long, total_spend decimal(18,2), category_spend map<string,decimal(18,2)>, avg_ticket decimal(18,2), cluster int"
+    got = segments.cluster_profiles(spark.createDataFrame(rows, schema)).first()
+    assert got.mean_visits == pytest.approx(68 / 3, rel=1e-12)
+    assert got.mean_total_spend == got.mean_category_spend["A"] == pytest.approx(0.04 / 3, rel=1e-12)

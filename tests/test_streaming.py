@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tillsight.operators import cleaning, customers, revenue
-from tillsight.plans import streams
+from tillsight.plans import jobs, streams
 from tillsight.sources.till_csv import parse_till_exports
 from tillsight.streaming import common, profile, sales, till
 
@@ -121,3 +121,11 @@ def test_stream_job_rerun_is_unchanged(spark):
     first = spark_rows(streams.stream_monthly_revenue(spark, data_dir("sf0.001")))
     again = spark_rows(streams.stream_monthly_revenue(spark, data_dir("sf0.001")))
     assert_same_rows(again, first, "rerun")
+
+
+def test_streamed_jobs_read_a_table_of_part_files(spark, scratch_dir):
+    source = spark.read.parquet(f"{data_dir('sf0.001')}/checkout_lines.parquet")
+    source.repartition(3).write.parquet(f"{scratch_dir}/parts/checkout_lines.parquet")
+    expected = sorted(jobs.monthly_revenue(spark, data_dir("sf0.001")).collect())
+    for folder in (f"{scratch_dir}/parts", data_dir("sf0.001")):
+        assert sorted(streams.stream_monthly_revenue(spark, folder).select("sale_month", "revenue").collect()) == expected

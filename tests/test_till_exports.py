@@ -198,3 +198,20 @@ def test_read_sales_csv_files(spark, scratch_dir):
     expected = parse_till_exports(spark.read.parquet(f"{data_dir('odd')}/till_exports.parquet"))
     assert_same_rows(spark_rows(result.lines), spark_rows(expected.lines.drop("file_id", "line_no")), "csv files")
     assert result.quarantine.count() == expected.quarantine.count()
+
+
+def test_odd_lines_are_quarantined_and_do_not_end_the_job(spark):
+    """Made-up lines: broken characters, very long quoted fields and very many commas."""
+    header = ",".join(TILL_HEADER_NAMES).encode("GBK")
+    names = list(TILL_HEADER_NAMES.values())
+    values = {"customer_id": "1", "sale_ymd": "20160101", "sale_month": "201601", "quantity": "1", "amount": "2", "unit_price": "2"}
+    good = lambda **changed: ",".join((values | changed).get(n, "x") for n in names).encode("GBK")
+    long = '"' + "a,\"\"" * 250_000 + '"'
+    lines = [header, good(spec=long), good() + b"\r\r", good() + b"\xff\xff", good() + b"\xa8", b'"' + b"a" * 1_000_000, b"," * 100_000]
+    rows = [(1, i, bytearray(raw)) for i, raw in enumerate(lines)]
+    parsed = parse_till_exports(spark.createDataFrame(rows, "file_id long, line_no int, raw binary"))
+    kept = {r.line_no: r for r in parsed.lines.collect()}
+    assert sorted(kept) == [1, 2]
+    assert kept[1].spec == 'a,"' * 250_000
+    assert kept[2].promo == "x\r"
+    assert sorted(r.line_no for r in parsed.quarantine.collect()) == [3, 4, 5, 6]

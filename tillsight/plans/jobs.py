@@ -277,38 +277,42 @@ def add_avg_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_ticket(sales_lines(spark, tables_dir))
 
 
+def built_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_profile(sales_lines(spark, tables_dir))
+
+
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the customer profile and write it; returns the written table."""
-    profile = customers.customer_profile(sales_lines(spark, tables_dir))
-    return storage.write_table(profile, storage.job_output(spark, tables_dir, "customer_profile"))
+    """The customer profile, stored for the steps of one run."""
+    return storage.run_table(built_profile(spark, tables_dir), "customer_profile")
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_table(spark, tables_dir)
+    """Build the customer profile and write it; returns the written table."""
+    return storage.write_table(built_profile(spark, tables_dir), storage.job_output(spark, tables_dir, "customer_profile"))
 
 
 def top_customers_by_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_visits(profile_table(spark, tables_dir))
+    return customers.top_customers_by_visits(built_profile(spark, tables_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_spend(profile_table(spark, tables_dir))
+    return customers.top_customers_by_spend(built_profile(spark, tables_dir))
 
 
 def top_customers_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_ticket(profile_table(spark, tables_dir))
+    return customers.top_customers_by_ticket(built_profile(spark, tables_dir))
 
 
 def category_mix_top_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.category_mix_top_visits(profile_table(spark, tables_dir))
+    return customers.category_mix_top_visits(built_profile(spark, tables_dir))
 
 
 def category_mix_top_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.category_mix_top_spend(profile_table(spark, tables_dir))
+    return customers.category_mix_top_spend(built_profile(spark, tables_dir))
 
 
 def category_mix_top_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.category_mix_top_ticket(profile_table(spark, tables_dir))
+    return customers.category_mix_top_ticket(built_profile(spark, tables_dir))
 
 
 # Segments ------------------------------------------------------------------------
@@ -322,7 +326,7 @@ def segmented_profile(spark: SparkSession, tables_dir: str, k: int = 3, seed: in
     """The written profile with each customer's k-means cluster, written too."""
     storage.ensure_checkpoint_dir(spark)
     clustered = segments.cluster_customers(profile_table(spark, tables_dir), k=k, seed=seed)
-    return storage.write_table(clustered, storage.job_output(spark, tables_dir, "segmented_profile"))
+    return storage.run_table(clustered, "segmented_profile")
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,22 +341,18 @@ def cluster_category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.cluster_category_ranking(segments.cluster_profiles(segmented_profile(spark, tables_dir)))
 
 
-def labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer segment labels, written as a table."""
     labels = segments.segment_labels(segmented_profile(spark, tables_dir))
     return storage.write_table(labels, storage.job_output(spark, tables_dir, "segment_labels"))
 
 
-def segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labels_table(spark, tables_dir)
-
-
 def labelled_cluster_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.labelled_cluster_profiles(segmented_profile(spark, tables_dir))
 
 
 def segment_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = labels_table(spark, tables_dir)
+    labels = segments.segment_labels(segmented_profile(spark, tables_dir))
     return segments.segment_monthly_revenue(sales_lines(spark, tables_dir), labels)
 
 
@@ -365,7 +365,8 @@ def ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the parsed lines, the quarantined lines (file_id, line_no, raw) and
     the parsed / quarantined / empty counts, and returns the parsed table.
     """
-    result = till_csv.parse_till_exports(read_till_exports(spark, tables_dir))
+    exports = read_till_exports(spark, tables_dir)
+    result = till_csv.parse_till_exports(exports, keep=lambda outcomes: storage.run_table(outcomes, "till-outcomes"))
     written = storage.write_table(result.lines, storage.job_output(spark, tables_dir, "till_lines"))
     storage.write_table(result.quarantine, storage.job_output(spark, tables_dir, "till_quarantine"))
     counts = storage.write_table(result.counts, storage.job_output(spark, tables_dir, "till_counts"))

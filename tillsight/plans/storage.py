@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +56,8 @@ def input_key(tables_dir: str) -> str:
 
     Jobs over different inputs on one session then never share a table.
     """
-    path = os.path.abspath(tables_dir)
+    path = tables_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", tables_dir) else os.path.abspath(tables_dir)
+    path = path.rstrip("/") or "/"
     digest = hashlib.sha1(path.encode()).hexdigest()[:10]
     return f"{os.path.basename(path.rstrip(os.sep)) or 'tables'}-{digest}"
 
@@ -64,6 +67,11 @@ def job_output(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return output_path(spark, input_key(tables_dir), *parts)
 
 
+def run_table(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder that no other run writes to."""
+    return write_table(df, output_path(df.sparkSession, "runs", f"{name}-{uuid.uuid4().hex}"), mode="error")
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -21,8 +21,13 @@ def stream_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     return storage.job_output(spark, tables_dir, "streams", job)
 
 
+def table_files(tables_dir: str, name: str) -> str:
+    """A pattern for a table's files, be it one file or a folder of part files."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.checkout_stream(spark, tables_dir, file_glob="checkout_lines.parquet")
+    return common.checkout_stream(spark, table_files(tables_dir, "checkout_lines"))
 
 
 def stream_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def stream_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_folder(spark, "ingest_till_exports", tables_dir)
-    exports = common.file_stream(spark, tables_dir, till.TILL_EXPORT_SCHEMA, file_glob="till_exports.parquet")
+    exports = common.file_stream(spark, table_files(tables_dir, "till_exports"), till.TILL_EXPORT_SCHEMA)
     lines = os.path.join(root, "lines")
     query = till.start_till_ingest(exports, lines, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"))
     common.run_to_end(query)

@@ -18,6 +18,7 @@ line is quarantined with its raw bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,15 @@ from tillsight.schema import INPUT_COLUMNS, INPUT_TYPES, TILL_HEADER_NAMES
 # Java charsets such as GBK are accepted by decode() only with this setting on;
 # it must stay on until the plan runs.
 LEGACY_CHARSETS_CONF = "spark.sql.legacy.javaCharsets"
-
-# A field: a double-quoted run (a doubled quote inside is one quote) or a run
-# without commas and quotes. Lines are matched with a comma in front, so every
-# field is found as ",<field>" and none of the matches is empty.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
-_LINE_SHAPE = rf"^(?:,{_FIELD})+$"
+# With this on, bytes that are no character are marked instead of ending the job.
+MARK_BAD_BYTES_CONF = "spark.sql.legacy.codingErrorAction"
+
+# Takes the place of commas between fields; no charset decodes to it.
+_BREAK = "\uffff"
+# What decoding puts in place of bytes that are no character.
+_UNDECODABLE = "\ufffd"
+# The white space that is trimmed from numbers and header names.
+_BLANKS = " \t\n\x0b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -62,14 +66,25 @@ def allow_charset(spark, charset: str) -> None:
 def decoded(exports: DataFrame, charset: str = "GBK") -> DataFrame:
     """Add ``text``: the line decoded from ``charset``, one trailing CR removed."""
     allow_charset(exports.sparkSession, charset)
-    text = F.regexp_replace(F.decode(F.col("raw"), charset), r"\r$", "")
+    exports.sparkSession.conf.set(MARK_BAD_BYTES_CONF, "true")
+    text = F.regexp_replace(F.decode(F.col("raw"), charset), r"\r\z", "")
     return exports.withColumn("text", text)
 
 
 def split_fields(text: Column) -> Column:
-    """CSV fields of a line as written (quotes kept), or null if it is malformed."""
-    framed = F.concat(F.lit(","), text)
-    return F.when(framed.rlike(_LINE_SHAPE), F.regexp_extract_all(framed, F.lit("," + _FIELD), 1))
+    """CSV fields of a line as written (quotes kept), or null if it is malformed.
+
+    Every second piece between quotes is outside them, and its commas part
+    fields. The time this takes grows with the line's length and no more. Lines
+    with bytes that are no character are malformed.
+    """
+    pieces = F.split(text, '"')
+    marked = F.transform(pieces, lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", _BREAK)).otherwise(s))
+    fields = F.split(F.array_join(marked, '"'), _BREAK)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit(""))
+    quoted = lambda f: f.startswith('"') & f.endswith('"') & ~inner(f).contains('"')
+    well_formed = F.forall(fields, lambda f: ~f.contains('"') | quoted(f))
+    return F.when((F.size(pieces) % 2 == 1) & ~text.contains(_UNDECODABLE) & well_formed, fields)
 
 
 def unquote(field: Column) -> Column:
@@ -80,7 +95,7 @@ def unquote(field: Column) -> Column:
 
 
 def _blank_trimmed(value: Column) -> Column:
-    return F.regexp_replace(value, r"^\s+|\s+$", "")
+    return F.btrim(value, F.lit(_BLANKS))
 
 
 def header_positions(decoded_lines: DataFrame) -> DataFrame:
@@ -143,8 +158,17 @@ def parse_line(fields: Column, pos: Column) -> Column:
     return _once(F.struct(fields.alias("fields"), pos.alias("pos")), bind)
 
 
-def parse_till_exports(exports: DataFrame, charset: str = "GBK", broadcast_max_files: int = BROADCAST_MAX_FILES) -> TillParse:
-    """Parse export lines into checkout lines, quarantine and counts (see module docstring)."""
+def parse_till_exports(
+    exports: DataFrame,
+    charset: str = "GBK",
+    broadcast_max_files: int = BROADCAST_MAX_FILES,
+    keep: Callable[[DataFrame], DataFrame] = lambda outcomes: outcomes,
+) -> TillParse:
+    """Parse export lines into checkout lines, quarantine and counts (see module docstring).
+
+    All three are read from one table of outcomes. ``keep`` may store that
+    table and return it, so that lines are parsed once.
+    """
     lines = decoded(exports, charset)
     positions = header_positions(lines)
     if positions.count() <= broadcast_max_files:
@@ -157,6 +181,7 @@ def parse_till_exports(exports: DataFrame, charset: str = "GBK", broadcast_max_f
         "is_empty",
         parse_line(split_fields(F.col("text")), F.col("pos")).alias("r"),
     )
+    classified = keep(classified)
     parsed = classified.where(~F.col("is_empty") & F.col("r.ok")).select(
         "file_id", "line_no", *[F.col(f"r.{c}").alias(c) for c in INPUT_COLUMNS]
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.sources.till_csv import parse_till_exports
+from tillsight.plans.storage import run_table
 from tillsight.streaming.common import apply_trigger, write_batch
 
 TILL_EXPORT_SCHEMA = "file_id bigint, line_no int, raw binary"
@@ -28,7 +29,7 @@ def start_till_ingest(
     """Parse each batch of export lines; append parsed and quarantined lines."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        result = parse_till_exports(batch)
+        result = parse_till_exports(batch, keep=lambda outcomes: run_table(outcomes, "till-outcomes"))
         write_batch(result.lines, lines_path, batch_id)
         write_batch(result.quarantine, quarantine_path, batch_id)
 
