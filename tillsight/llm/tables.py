@@ -33,6 +33,8 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+#: Bytes that a Python task takes out of Arrow at a time.
+PART_BYTES = 8_000_000
 #: Document ids up to which a list of ids is sent to every task.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -67,7 +69,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             keys = [batch.column(i).to_pylist() for i in range(batch.num_columns - 1)]
             texts = batch.column(batch.num_columns - 1).to_pylist()
             for out in work(keys[0] if len(keys) == 1 else keys, texts):
@@ -78,6 +80,12 @@ def map_texts(
     return docs.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of about PART_BYTES, as long texts make a batch large."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, PART_BYTES))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _column(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
