@@ -107,7 +107,7 @@ def best_filling(prices: np.ndarray, size: int) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
-def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float = 0.5) -> list[tuple[int, dict[int, int]]]:
+def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float = 0.02) -> list[tuple[int, dict[int, int]]]:
     """How often to use which filling so that every piece has a place.
 
     ``counts[l]`` is the number of pieces of length l. Returns (times,
@@ -127,7 +127,8 @@ def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float =
     target = total / size
     if target > 4 * steps:
         # Fractional solution: each step spends an equal share of the sequences on the best filling.
-        weights = np.where(left > 0, np.arange(len(left)) / size, 0.0)
+        # Large pieces are harder to place and start at more than their share.
+        weights = np.where(left > 0, (np.arange(len(left)) / size) ** 1.1, 0.0)
         covered = np.zeros(len(left))
         uses: dict[tuple[int, ...], float] = {}
         for step in range(1, steps + 1):
@@ -137,7 +138,7 @@ def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float =
             uses[tuple(filling)] = uses.get(tuple(filling), 0) + target / steps
             due = np.maximum(left, 1) * step / steps
             behind = np.clip((due - covered) / np.maximum(left, 1) * steps / 8, -1, 1)
-            weights = np.where(left > 0, weights * np.exp(rate * 0.1 * behind), 0.0)
+            weights = np.where(left > 0, weights * np.exp(rate * behind), 0.0)
         for filling, times in sorted(uses.items(), key=lambda x: -x[1]):
             lengths, n = np.unique(filling, return_counts=True)
             whole = min(int(times), int((left[lengths] // n).min()))
