@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
 #: Chunks of text whose ids a Python worker remembers before it drops the later half.
-REMEMBERED_CHUNKS = 800_000
+REMEMBERED_CHUNKS = 700_000
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 import uuid
@@ -68,6 +69,7 @@ def map_texts(
     arrow = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         work = start()
         for batch in (part for whole in batches for part in _parts(whole)):
             keys = [batch.column(i).to_pylist() for i in range(batch.num_columns - 1)]
@@ -76,10 +78,19 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(
                     [_column(out[f.name], f.type) for f in arrow], schema=arrow
                 )
+        release_memory()
 
     return docs.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back: Spark reuses its Python workers for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of about PART_BYTES, as long texts make a batch large."""
     rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, PART_BYTES))
