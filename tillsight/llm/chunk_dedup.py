@@ -84,11 +84,13 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
         .where("first_id < last_id")
         .select("digest", "first_id")
     )
+    # A span travels as one number, its start above its end: much less memory than a struct.
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     spans = (
         chunks.join(repeated, "digest")
         .where(F.col("doc_id") > F.col("first_id"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
 
     def start():
@@ -96,11 +98,11 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
             out: dict[str, list] = {n: [] for n in ("doc_id", "text", "n_bytes", "n_removed", "n_spans")}
             for doc_id, spans, text in zip(*keys, kept, strict=True):
                 raw, runs = text.encode(), []
-                for span in spans or ():
-                    if runs and runs[-1][1] == span["start"]:
-                        runs[-1][1] = span["end"]
+                for begin, end in (divmod(span, 2**32) for span in spans or ()):
+                    if runs and runs[-1][1] == begin:
+                        runs[-1][1] = end
                     else:
-                        runs.append([span["start"], span["end"]])
+                        runs.append([begin, end])
                 runs = [(a, b) for a, b in runs if b - a >= min_run_bytes]
                 edges = [0, *(x for run in runs for x in run), len(raw)]
                 left = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))

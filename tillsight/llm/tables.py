@@ -34,8 +34,8 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-#: Bytes that a Python task takes out of Arrow at a time.
-PART_BYTES = 8_000_000
+#: Bytes that Spark hands a Python task at a time, save where one row is longer.
+BATCH_BYTES = 8_000_000
 #: Document ids up to which a list of ids is sent to every task.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -62,7 +62,11 @@ def map_texts(
     batch's ids and texts and yields tables of columns (name to values).
     Every column of ``docs`` before ``text`` is passed in ``ids`` as a list;
     with one such column, its values are.
+
+    Spark bounds batches by rows alone unless told otherwise, so the session's
+    Arrow batches are limited to ``BATCH_BYTES``: texts may be long.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     spark_schema = docs.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -71,7 +75,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         work = start()
-        for batch in (part for whole in batches for part in _parts(whole)):
+        for batch in batches:
             keys = [batch.column(i).to_pylist() for i in range(batch.num_columns - 1)]
             texts = batch.column(batch.num_columns - 1).to_pylist()
             for out in work(keys[0] if len(keys) == 1 else keys, texts):
@@ -91,12 +95,6 @@ def release_memory() -> None:
         trim(0)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about PART_BYTES, as long texts make a batch large."""
-    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, PART_BYTES))
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
-
-
 def _column(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
