@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
@@ -83,13 +84,25 @@ def test_top_minor_categories_stream(spark, scratch_dir, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_customer_profile_stream(spark, scratch_dir, folder):
     files, landing = _staged(scratch_dir, folder)
-    log, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    _run_twice(spark, files, landing, lambda lines: profile.start_customer_profile(lines, log, ck))
+    table, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    _run_twice(spark, files, landing, lambda lines: profile.start_customer_profile(lines, table, ck))
     batch = cleaning.clean_sales(spark.read.parquet(f"{data_dir(folder)}/checkout_lines.parquet"))
     expected = customers.customer_profile(batch)
-    got = profile.read_customer_profile(spark, log)
+    got = profile.read_customer_profile(spark, table)
     assert got.columns == expected.columns
     assert_same_rows(spark_rows(got), spark_rows(expected), folder)
+    # One customer buys again: only their bucket is rewritten, and a replay of the batch changes nothing.
+    last = max(int(name.split("=")[1]) for name in os.listdir(table) if name.startswith("version="))
+    assert last > 0
+    landed = spark.read.parquet(f"{data_dir(folder)}/checkout_lines.parquet")
+    known = landed.where("customer_id is not null").limit(1).select("customer_id").first().customer_id
+    one = landed.where(F.col("customer_id") == known)
+    for _ in range(2):
+        profile.merge_batch(one, table, last + 1, buckets=64)
+        replayed = spark_rows(profile.read_customer_profile(spark, table))
+    twice = spark_rows(customers.customer_profile(batch.unionByName(cleaning.clean_sales(one))))
+    assert_same_rows(replayed, twice, folder)
+    assert len([name for name in os.listdir(f"{table}/version={last + 1}") if name.startswith("bucket=")]) == 1
 
 
 def test_till_ingest_stream(spark, scratch_dir):

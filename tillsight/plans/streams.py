@@ -54,10 +54,10 @@ def stream_top_minor_categories_by_month(spark: SparkSession, tables_dir: str) -
 
 def stream_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_folder(spark, "customer_profile", tables_dir)
-    changelog = os.path.join(root, "profile_changes")
-    query = profile.start_customer_profile(_lines(spark, tables_dir), changelog, os.path.join(root, "checkpoint"))
+    table = os.path.join(root, "profile")
+    query = profile.start_customer_profile(_lines(spark, tables_dir), table, os.path.join(root, "profile_checkpoint"))
     common.run_to_end(query)
-    return profile.read_customer_profile(spark, changelog)
+    return profile.read_customer_profile(spark, table)
 
 
 def stream_ingest_till_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

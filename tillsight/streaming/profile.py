@@ -1,107 +1,109 @@
 """The customer profile, maintained incrementally from streamed lines.
 
-Each customer's running state lives in Spark's state store, keyed by
-customer id: the set of purchase dates seen (so a date arriving in two
-batches is one visit), the net spend in cents and the spend per major
-category. A micro-batch touches only the customers that appear in it; each of
-them emits its new profile row, and the batch's rows are appended to a
-changelog under ``batch_id=N`` (a replayed batch rewrites its own folder).
-
-The profile table is the changelog's latest row per customer. Category keys
-are all the major names seen so far, including those of lines without a
-customer (tracked under a null key), and missing keys read as 0, so a
+The profile table keeps one row per customer: the purchase dates seen (so a
+date arriving in two batches is one visit), the net spend in cents and the
+spend per major category. Customers are dealt into buckets by a hash of their
+id. Each micro-batch is summed by customer and category, then merged into the
+buckets it touches, whose new contents are written under ``version=N`` for
+batch N; other buckets stay as they are. A bucket's current rows are those of
+its latest version.
+
+A batch only reads versions before its own and replaces its own folder, so
+replaying it after a failure changes nothing.
+
+Category keys are all the major names seen so far, including those of lines
+without a customer (kept under a null id), and missing keys read as 0, so a
 category first seen late adds its key to every row.
-
-The per-customer function sums each group with numpy, one Arrow batch at a
-time, so a shared card with many lines costs a vectorised pass per batch; its
-state holds at most one entry per calendar day and per category. Cent sums in
-float64 are exact below 2**53 cents per batch and customer.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import os
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillsight.functions.money import exact_mean
 from tillsight.operators.cleaning import clean_sales
+from tillsight.plans.storage import write_table
 from tillsight.schema import MONEY
-from tillsight.streaming.common import apply_trigger, write_batch
-
-STATE_SCHEMA = "dates array<date>, total_cents long, names array<string>, cents array<long>"
-OUTPUT_SCHEMA = "customer_id long, visits long, total_cents long, names array<string>, cents array<long>"
-
-
-def _update_customer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        dates, total, names, cents = state.get
-        days = set(dates)
-        spend = dict(zip(names, cents))
-    else:
-        days, total, spend = set(), 0, {}
-    for pdf in batches:
-        days.update(pdf["sale_date"].tolist())
-        amounts = pdf["amount_cents"].to_numpy(dtype="float64", na_value=np.nan)
-        total += int(np.nansum(amounts))
-        majors = pdf["major_name"].to_numpy(dtype=object)
-        named = pd.notna(majors)
-        if named.any():
-            keys, idx = np.unique(majors[named].astype(str), return_inverse=True)
-            sums = np.bincount(idx, weights=np.nan_to_num(amounts[named]), minlength=len(keys))
-            for name, value in zip(keys.tolist(), sums.tolist()):
-                spend[name] = spend.get(name, 0) + int(round(value))
-    names = sorted(spend)
-    cents = [spend[n] for n in names]
-    state.update((sorted(days), total, names, cents))
-    yield pd.DataFrame(
-        {
-            "customer_id": [key[0]],
-            "visits": [len(days)],
-            "total_cents": [total],
-            "names": [names],
-            "cents": [cents],
-        }
-    )
+from tillsight.streaming.common import apply_trigger
+
+CUSTOMER_SCHEMA = "customer_id long, dates array<date>, total_cents long, spend map<string,long>"
+TABLE_SCHEMA = f"{CUSTOMER_SCHEMA}, version long, bucket int"
+
 
+def customer_changes(lines: DataFrame) -> DataFrame:
+    """What new lines add to each customer: dates, total cents and cents per category.
 
-def profile_changes(lines: DataFrame) -> DataFrame:
-    """Streamed lines to one updated profile row per customer touched by a batch."""
-    # Python workers may not have this package installed; the state function
-    # then travels with the plan instead of being imported by name.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cleaned = clean_sales(lines).select(
-        "customer_id",
-        "sale_date",
-        "major_name",
-        (F.col("amount") * 100).cast("long").alias("amount_cents"),
+    Sums start inside each scan task, so a card with very many lines reaches
+    the last step as one row per category.
+    """
+    cents = F.coalesce(F.sum((F.col("amount") * 100).cast("long")), F.lit(0))
+    by_category = (
+        clean_sales(lines)
+        .groupBy("customer_id", "major_name")
+        .agg(cents.alias("cents"), F.collect_set("sale_date").alias("dates"))
     )
-    return cleaned.groupBy("customer_id").applyInPandasWithState(
-        _update_customer, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    named = F.collect_list(F.when(F.col("major_name").isNotNull(), F.struct("major_name", "cents")))
+    return by_category.groupBy("customer_id").agg(
+        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+        F.sum("cents").alias("total_cents"),
+        F.map_from_entries(named).alias("spend"),
     )
 
 
+def _current_rows(table: DataFrame) -> DataFrame:
+    """Each bucket's rows of its latest version."""
+    latest = table.groupBy("bucket").agg(F.max("version").alias("version"))  # one row per bucket
+    return table.join(F.broadcast(latest), ["bucket", "version"], "left_semi")
+
+
+def merge_batch(lines: DataFrame, table_path: str, batch_id: int, buckets: int) -> None:
+    """Upsert the customers of one micro-batch into the profile table."""
+    changes = customer_changes(lines).withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(buckets))).persist()
+    touched = changes.select("bucket").distinct()  # at most one row per bucket
+    before = lines.sparkSession.read.schema(TABLE_SCHEMA).parquet(table_path).where(F.col("version") < batch_id)
+    old = _current_rows(before).join(F.broadcast(touched), "bucket", "left_semi").alias("old")
+    new = changes.alias("new")
+
+    def either(name: str, empty) -> tuple:
+        return F.coalesce(f"old.{name}", empty), F.coalesce(f"new.{name}", empty)
+
+    no_dates, no_spend = F.array().cast("array<date>"), F.create_map().cast("map<string,long>")
+    old_cents, new_cents = either("total_cents", F.lit(0))
+    merged = old.join(new, F.col("old.customer_id").eqNullSafe(F.col("new.customer_id")), "full").select(
+        F.coalesce("old.customer_id", "new.customer_id").alias("customer_id"),
+        F.array_union(*either("dates", no_dates)).alias("dates"),
+        (old_cents + new_cents).alias("total_cents"),
+        F.map_zip_with(
+            *either("spend", no_spend), lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+        ).alias("spend"),
+        F.coalesce("old.bucket", "new.bucket").alias("bucket"),
+    )
+    write_table(merged, os.path.join(table_path, f"version={batch_id}"), partition_by=["bucket"])
+    changes.unpersist()
+
+
 def start_customer_profile(
     lines: DataFrame,
-    changelog_path: str,
+    table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Append each batch's changed profile rows to the changelog."""
-    writer = (
-        profile_changes(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, changelog_path, batch_id))
-        .option("checkpointLocation", checkpoint_path)
-    )
+    """Keep the profile table up to date with streamed lines.
+
+    ``buckets`` must stay the same for the life of a table; choose it so that
+    a bucket's customers fill a few files.
+    """
+    nothing = lines.sparkSession.createDataFrame([], f"{CUSTOMER_SCHEMA}, bucket int")
+    nothing.write.mode("ignore").partitionBy("bucket").parquet(os.path.join(table_path, "version=-1"))
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_batch(batch, table_path, batch_id, buckets)
+    ).option("checkpointLocation", checkpoint_path)
     return apply_trigger(writer, available_now, processing_time).start()
 
 
@@ -109,33 +111,30 @@ def _cents_to_money(cents):
     return (cents.cast("decimal(38,0)") / 100).cast(MONEY)
 
 
-def read_customer_profile(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """The profile table: latest changelog row per customer, all keys filled."""
-    changes = spark.read.parquet(changelog_path)
-    latest = changes.groupBy("customer_id").agg(
-        F.max_by(F.struct("visits", "total_cents", "names", "cents"), "batch_id").alias("r")
-    ).select("customer_id", "r.*")
+def read_customer_profile(spark: SparkSession, table_path: str) -> DataFrame:
+    """The profile of every customer, with all category keys filled."""
+    current = _current_rows(spark.read.schema(TABLE_SCHEMA).parquet(table_path))
     # Every category name seen, as one value (a scalar subquery over the distinct names).
     all_names = (
-        latest.select(F.explode("names").alias("k"))
+        current.select(F.explode(F.map_keys("spend")).alias("k"))
         .distinct()
         .agg(F.array_sort(F.collect_list("k")).alias("all_names"))
         .scalar()
     )
-    spend = F.map_from_arrays("names", F.transform("cents", _cents_to_money))
     filled = F.map_from_arrays(
         F.col("all_names"),
-        F.transform("all_names", lambda k: F.coalesce(F.try_element_at(spend, k), F.lit(0).cast(MONEY))),
+        F.transform("all_names", lambda k: _cents_to_money(F.coalesce(F.try_element_at("spend", k), F.lit(0)))),
     )
     total = _cents_to_money(F.col("total_cents"))
+    visits = F.size("dates").cast("long")
     return (
-        latest.where(F.col("customer_id").isNotNull())
+        current.where(F.col("customer_id").isNotNull())
         .select("*", all_names.alias("all_names"))
         .select(
             "customer_id",
-            "visits",
+            visits.alias("visits"),
             total.alias("total_spend"),
             filled.alias("category_spend"),
-            exact_mean(total, F.col("visits"), scale=2, places=2).cast(MONEY).alias("avg_ticket"),
+            exact_mean(total, visits, scale=2, places=2).cast(MONEY).alias("avg_ticket"),
         )
     )
