@@ -91,9 +91,12 @@ def major_categories(sales: DataFrame) -> list[str]:
     """Distinct non-null major category names, sorted by code point.
 
     A small dimension read once, so the per-category sums can be planned as
-    columns of one aggregate.
+    columns of one aggregate. Names beyond ``MAX_WIDE_CATEGORIES`` + 1 are not
+    read: there are then too many for such a plan, and the long form finds
+    them all by itself.
     """
-    rows = sales.where(F.col("major_name").isNotNull()).select("major_name").distinct().collect()
+    names = sales.where(F.col("major_name").isNotNull()).select("major_name").distinct()
+    rows = names.limit(MAX_WIDE_CATEGORIES + 1).collect()
     return sorted(r[0] for r in rows)
 
 
@@ -143,7 +146,10 @@ def _category_spend_long(lines: DataFrame, categories: DataFrame) -> DataFrame:
     return named.select("customer_id", _fill_categories(F.col("m"), F.col("names")).alias("category_spend"))
 
 
-def _category_names_row(sales: DataFrame) -> DataFrame:
+def _category_names_row(sales: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """One row holding ``names``, by default every major name in ``sales``."""
+    if names is not None:
+        return sales.sparkSession.createDataFrame([(names,)], "names array<string>")
     return (
         sales.where(F.col("major_name").isNotNull())
         .select("major_name")
@@ -165,8 +171,7 @@ def customer_category_spend(sales: DataFrame, categories: Iterable[str] | None =
         names = sorted(set(categories))
     if len(names) <= MAX_WIDE_CATEGORIES:
         return _category_spend_wide(lines, names)
-    row = sales.sparkSession.createDataFrame([(names,)], "names array<string>")
-    return _category_spend_long(lines, row)
+    return _category_spend_long(lines, _category_names_row(sales, None if categories is None else names))
 
 
 def combine_columns(frames: Sequence[DataFrame], key: str = "customer_id") -> DataFrame:
@@ -214,7 +219,7 @@ def customer_profile(sales: DataFrame, categories: Iterable[str] | None = None)
     names = major_categories(sales) if categories is None else sorted(set(categories))
     lines = with_customer(sales)
     if len(names) > MAX_WIDE_CATEGORIES:
-        return _customer_profile_long(lines, _category_names_row(sales))
+        return _customer_profile_long(lines, _category_names_row(sales, None if categories is None else names))
     day_cols = [sum_cents("amount").alias("day_total")] + [
         sum_cents(F.when(F.col("major_name") == F.lit(c), F.col("amount"))).alias(f"c{i}")
         for i, c in enumerate(names)
