@@ -69,6 +69,17 @@ def test_chunks_of_a_moved_passage_are_removed(spark):
     assert rows[2].n_removed > 0.5 * len(passage) and rows[3].text == clean
 
 
+def test_exact_copies_leave_nothing_whatever_their_length(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh é", k=n)) for n in (1, 9, 31, 40, 63, 70, 90, 95, 130, 300, 1000)]
+    rows = [(i, t) for i, t in enumerate(texts * 3)] + [(99, f"{texts[-1]} and {texts[1]}")]
+    got = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == texts
+    assert not any(got[i] for i in range(len(texts), 3 * len(texts)))
+    # A short last chunk alone is no copy of a short document.
+    assert got[99].endswith(f" and {texts[1]}")
+
+
 def test_items_are_found_inside_long_documents(spark):
     rng = random.Random(8)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]

@@ -71,13 +71,13 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
 
     Returns doc_id, text (what is left), n_bytes, n_removed and n_spans. A
     chunk is removed when a document with a smaller id has it and the
-    neighbouring chunks removed with it make ``min_run_bytes`` or more. Ids
-    must differ; rows without an id are returned whole. Null texts count as
-    empty.
+    neighbouring chunks removed with it make ``min_run_bytes`` or more. Runs
+    of any length go when they are the whole document, or reach its end with
+    more than the last chunk, so exact copies leave nothing. Ids must differ;
+    rows without an id are returned whole. Null texts count as empty.
     """
     texts = ids_and_texts(docs)
-    chunks = document_chunks(texts.where("doc_id is not null"), mask_bits, min_bytes).where(F.col("end") - F.col("start") >= min_bytes)
-    chunks = stored(chunks, "chunks")
+    chunks = stored(document_chunks(texts.where("doc_id is not null"), mask_bits, min_bytes), "chunks")
     repeated = (
         chunks.groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -100,10 +100,10 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
                 raw, runs = text.encode(), []
                 for begin, end in (divmod(span, 2**32) for span in spans or ()):
                     if runs and runs[-1][1] == begin:
-                        runs[-1][1] = end
+                        runs[-1][1:] = end, runs[-1][2] + 1
                     else:
-                        runs.append([begin, end])
-                runs = [(a, b) for a, b in runs if b - a >= min_run_bytes]
+                        runs.append([begin, end, 1])
+                runs = [(a, b) for a, b, n in runs if b - a >= min_run_bytes or b == len(raw) and (a == 0 or n > 1)]
                 edges = [0, *(x for run in runs for x in run), len(raw)]
                 left = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 row = (doc_id, left.decode(), len(raw), len(raw) - len(left), len(runs))
