@@ -36,14 +36,21 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "random"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: Letters of one case, common ones first: words then use few parts of an alphabet, random keys all.
+LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 ENCODINGS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    f"{LETTERS.upper()}234567",
+    f"{LETTERS}234567",
+    f"{LETTERS.upper()}0123456789",
+    f"{LETTERS}0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_+/",
 )
+#: The first encodings have letters of one case. Their keys may be divided into groups.
+ONE_CASE, SEPARATORS = 6, re.compile(r"[-_]")
 CELLS, BINS, LENGTH_CLASSES = 9, 20, 5
 
 
@@ -58,6 +65,9 @@ def _two_sided(z: float) -> float:
 
 def randomness(text: str) -> float:
     """A p-value: evenly spread for random strings, near 0 for ordinary text."""
+    joined = SEPARATORS.sub("", text)
+    if not joined.isdigit() and any(set(joined) <= set(a) for a in ENCODINGS[:ONE_CASE]):
+        text = joined or text
     alphabet = next((a for a in ENCODINGS if set(text) <= set(a)), ENCODINGS[-1])
     codes = np.array([alphabet.index(c) for c in text])
     n, size = len(codes), len(alphabet)
