@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, sf_dir), works on all documents that the stage
-before it kept, and is written as Parquet before the next one starts.
+before it kept, and is written as Parquet before the next one starts. Stages
+decide on rows, so documents without an id or with a repeated one count too.
 """
 
 from __future__ import annotations
@@ -16,25 +17,43 @@ from tillsight.llm.queries import read
 from tillsight.llm.tables import stored, without
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a new doc_id for every row; ``given_id`` has the one they came with."""
+    rows = docs.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
+    return stored(rows, "numbered-documents")  # the numbers would differ if they were made again
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    """Numbered documents with the doc_id they came with."""
+    return rows.select(*[F.col(c).alias("doc_id") if c == "given_id" else c for c in rows.columns if c != "doc_id"])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not scored as toxic; those without an id stay."""
-    scores = toxicity.score_documents(docs, read(spark, sf_dir, "labels"))
-    return without(docs, scores.where("predicted = 1"))
+    """Documents that are not scored as toxic."""
+    rows = numbered(docs)
+    scores = toxicity.score_documents(rows, read(spark, sf_dir, "labels"), labelled_by="given_id")
+    return with_given_ids(without(rows, scores.where("predicted = 1")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the least id."""
-    return without(docs, jaccard.near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Of each group of near duplicates one document with the least id."""
+    rows = numbered(docs)
+    groups = jaccard.near_duplicate_groups(rows).join(rows.select("doc_id", "given_id"), "doc_id")
+    groups = stored(groups.select("doc_id", "given_id", "component_id"), "near-duplicate-groups")
+    order = F.struct(F.col("given_id").isNull().alias("unnamed"), "given_id", "doc_id")
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id")
+    return with_given_ids(without(rows, groups.join(kept, "doc_id", "left_anti")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without(docs, decontamination.find_contaminated(docs, read(spark, sf_dir, "benchmark")))
+    rows = numbered(docs)
+    return with_given_ids(without(rows, decontamination.find_contaminated(rows, read(spark, sf_dir, "benchmark"))))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked; n_chars follows the text."""
-    masked = secrets.mask_secrets(docs)
+    masked = with_given_ids(secrets.mask_secrets(numbered(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 

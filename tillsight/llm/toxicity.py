@@ -196,10 +196,12 @@ def score_documents(
     learn_from: Column | None = None,
     max_labelled: int = 20_000,
     threshold: float = 0.7,
+    labelled_by: str = "doc_id",
 ) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and predicted (0 or 1).
 
-    ``labels`` has doc_id and toxic; only rows for which ``learn_from`` holds
+    ``labels`` has doc_id, which stands in the column ``labelled_by`` of
+    ``docs``, and toxic; only rows for which ``learn_from`` holds
     are learned from, about ``max_labelled`` of them, chosen by a hash of the
     id. Null ids and labels are not learned from. A null text counts as
     empty; texts without any telling word get the share of toxic labels.
@@ -211,7 +213,7 @@ def score_documents(
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = ids_and_texts(docs)
     # At most about max_labelled rows of two numbers.
-    labelled = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
+    labelled = ids_and_texts(docs, labelled_by).join(F.broadcast(chosen), "doc_id").select("label", "text")
     counts = character_counts(docs)
     base, weights = toxic_terms(labelled, log_model(counts))
     model = log_model(counts, [w for w in weights if w[-1] != "*"])
