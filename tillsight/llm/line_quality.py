@@ -5,7 +5,7 @@ A line that stands in many different documents of one host is page furniture
 (menus, notices), not text. Lines are lower-cased, blanks are squeezed and
 digits become 0; a 64-bit hash of that stands for the line. Per host and line
 the distinct documents are counted (exact copies of a document count once).
-Lines above the limit are removed, and a document of which too little is left
+Lines in more than a given share of the host's documents are removed, and a document of which too little is left
 is rejected.
 """
 
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.tables import map_texts, stored
+from tillsight.llm.tables import map_texts, sent_if_small, stored
 
 SYMBOLS = b"#*$%&|<>"
 DIGITS = re.compile(rb"[0-9]")
@@ -89,25 +89,30 @@ def judge_documents(
     host_col: str = "source",
     min_words: int = 50,
     max_repeat_share: float = 0.5,
-    line_limit: int = 100,
+    line_share: float = 0.05,
+    line_limit: int = 5,
     min_left_share: float = 0.3,
 ) -> DataFrame:
     """One row per document with its counts and whether to keep it.
 
     ``base_failed``: fewer than ``min_words`` words, or over
     ``max_repeat_share`` of them in repeated three-word windows. Otherwise a
-    document is kept unless removing the lines that over ``line_limit``
-    different documents of its host carry leaves less than ``min_left_share``
-    of its words. An empty table gives an empty table.
+    document is kept unless removing the lines that over ``line_share`` of
+    its host's different documents carry, and over ``line_limit`` of them,
+    leaves less than ``min_left_share`` of its words. An empty table gives an
+    empty table.
     """
     table = stored(document_lines(docs, host_col), "document-lines")
     lines = table.select("doc_id", "host", "digest", F.explode("lines").alias("l")).select("doc_id", "host", "digest", "l.*")
+    sizes = table.select(F.col("host").alias("sized_host"), "digest").distinct().groupBy("sized_host").agg(F.count("*").alias("host_documents"))
     common = (
         lines.groupBy("host", "line", "digest")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > line_limit)
+        .join(sent_if_small(stored(sizes, "host-sizes")), F.col("host").eqNullSafe(F.col("sized_host")))
+        .where(F.col("documents") > line_share * F.col("host_documents"))
         .select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     )
     removed = (
