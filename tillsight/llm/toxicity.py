@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +33,11 @@ EDGES = ".,;:!?\"'()[]{}<>#%&*$|`~_-=+/\\"
 #: Letters a to z are 1 to 26, any other letter is 27 and all else ends a word.
 SIGNS = 28
 CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
+#: Longer words are shortened and taken apart before they are restored.
 MAX_DISGUISED = 24
+REPEATED = re.compile(r"([^\W_])\1{2,}")
+#: Signs that stand for no letter, or too many of one that might.
+BREAKS = re.compile(r"[^\w@$!|+*]|_|([@$!|+*])\1{7,}")
 #: Letters of the stems that stand for all forms of a word.
 STEMS = (4, 5, 6)
 #: A telling term is so many times likelier to be in a toxic document than in a clean one.
@@ -80,22 +84,33 @@ def log_model(counts: np.ndarray, words: Iterable[str] = (), share: float = 0.01
 
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest word behind a disguised one (lower case)."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Texts are chains of (text before, letter), so that long words take time in proportion.
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before = ""
     for char in word:
         # (letter or nothing, log probability that the writer put char for it)
         options = [(char, 0.0)] if char.isalpha() else [(c, -1.0) for c in LOOKALIKES.get(char, "")]
         options += [("", -0.5)] if char == before or not options else []
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in options:
                 c = (ord(letter) - 96 if "a" <= letter <= "z" else 27) if letter else b
                 key = (b, c) if letter else (a, b)
                 total = score + cost + (model[a, b, c] if letter else 0.0)
                 if key not in after or total > after[key][0]:
-                    after[key] = (total, text + letter)
+                    after[key] = (total, (text, letter) if letter else text)
         paths, before = after, char
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    text, letters = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda end: end[0])[1], []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def decoder(model: np.ndarray) -> Callable[[str], str]:
+    """``restore`` with a memory for words of usual length."""
+    known = lru_cache(100_000)(lambda word: restore(word, model))
+    return lambda word: known(word) if len(word) <= MAX_DISGUISED else restore(word, model)
 
 
 def restored_words(text: str, decode) -> set[str]:
@@ -108,9 +123,15 @@ def restored_words(text: str, decode) -> set[str]:
         core = word if word.isalpha() else word.strip(EDGES)
         if core.isalpha() and not (stretched and STRETCHED.search(core)):
             plain.add(core)
-        elif len(word) <= MAX_DISGUISED and any("a" <= c <= "z" for c in word):
-            plain.add(core)
-            plain.add(decode(word.strip(".,;:?\"'()")))
+        elif any("a" <= c <= "z" for c in word):
+            if len(word) > MAX_DISGUISED:
+                word = REPEATED.sub(r"\1\1", word)
+            if len(word) <= MAX_DISGUISED:
+                plain.add(word.strip(EDGES))
+                plain.add(decode(word.strip(".,;:?\"'()")))
+            else:
+                for part in BREAKS.sub(" ", word).split():
+                    plain |= {part, decode(part)}
     for m in SPACED.finditer(text):
         plain.add(decode(re.sub(r"[ .\-_]", "", m[0])))
     return plain
@@ -140,7 +161,7 @@ def toxic_terms(labelled: DataFrame, model: np.ndarray) -> tuple[float, dict[str
     """
 
     def start():
-        decode = lru_cache(100_000)(lambda word: restore(word, model))
+        decode = decoder(model)
 
         def work(labels: list, texts: list) -> Iterable[dict]:
             counts = (Counter(), Counter())
@@ -219,7 +240,7 @@ def score_documents(
     model = log_model(counts, [w for w in weights if w[-1] != "*"])
 
     def start():
-        decode = lru_cache(100_000)(lambda word: restore(word, model))
+        decode = decoder(model)
 
         def work(ids: list, texts: list) -> Iterable[dict]:
             odds = [base + sum(weights[w] for w in weights.keys() & stems(restored_words(text, decode))) for text in texts]
