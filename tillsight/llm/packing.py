@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
-#: Chunks of text whose ids a Python worker remembers before it drops the later half.
-REMEMBERED_CHUNKS = 700_000
+#: Chunks of text whose ids a Python worker remembers before it drops the later half, and how long they may be.
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 400_000, 40
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 
@@ -56,21 +56,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = vars(worker_memory("chunk_ids")).setdefault(tokenizer_file, {"": b""})
+        known: dict[str, bytes] = worker_memory(tokenizer_file)
+        known[""] = b""
         end = np.uint32(end_id).astype("<u4").tobytes()
 
         def work(ids: list, texts: list) -> Iterable[dict]:
             for at in range(0, len(texts), 200):
                 chunks = [t.replace("\n", " ").split(" ") for t in texts[at : at + 200]]
                 if len(known) > REMEMBERED_CHUNKS:
-                    # Common chunks came first.
-                    common = dict(islice(known.items(), REMEMBERED_CHUNKS // 2))
-                    known.clear()
-                    known.update(common)
+                    for chunk in list(known)[REMEMBERED_CHUNKS // 2 :]:  # common chunks came first
+                        del known[chunk]
                 parts = {chunk: _word_and_mark(chunk) for chunk in set().union(*chunks).difference(known)}
                 new = list({x for pair in parts.values() for x in pair}.difference(known))
-                for word, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(e.ids, "<u4").tobytes()
+                for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                    known[word] = array("I", e.ids).tobytes()
                 for chunk, (word, mark) in parts.items():
                     known[chunk] = known[word] + known[mark]
                 rows = []
@@ -79,6 +78,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                     for piece, b in enumerate(range(0, len(tokens), 4 * max_tokens)):
                         part = tokens[b : b + 4 * max_tokens]
                         rows.append((doc_id, piece, b // 4, len(part) // 4, zlib.crc32(part)))
+                for chunk in [c for c in {*parts, *new} if len(c) > REMEMBERED_CHARS]:
+                    del known[chunk]
                 yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), zip(*rows, strict=True), strict=True))
 
         return work

@@ -5,12 +5,25 @@ Every function takes the session and a folder of Parquet tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import chunk_dedup, decontamination, jaccard, licenses, line_quality, packing, secrets, suffix_dedup, toxicity
+from tillsight.llm import (
+    byte_pairs,
+    chunk_dedup,
+    decontamination,
+    jaccard,
+    licenses,
+    line_quality,
+    packing,
+    secrets,
+    suffix_dedup,
+    toxicity,
+    vector_codes,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +80,23 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exactly_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when repeated strings of 50 bytes are removed."""
     return suffix_dedup.remove_repeated_bytes(read(spark, tables_dir, "documents")).drop("kept")
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's code, its errors and a digest of the codebooks."""
+    codes, books = vector_codes.encode_vectors(read(spark, tables_dir, "embeddings"))
+    components = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    digest = F.lit(hashlib.sha256(components.encode()).hexdigest())
+    return codes.select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(read(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

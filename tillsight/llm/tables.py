@@ -73,8 +73,11 @@ def map_texts(
     arrow = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        if "tillsight_worker_memory" in sys.modules:
+            sys.modules["tillsight_worker_memory"].wanted = False
         work = start()
+        _drop_unwanted_memory()
+        release_memory()
         for batch in batches:
             keys = [batch.column(i).to_pylist() for i in range(batch.num_columns - 1)]
             texts = batch.column(batch.num_columns - 1).to_pylist()
@@ -99,6 +102,20 @@ def _column(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def worker_memory(name: str) -> types.ModuleType:
-    """A namespace that outlives a task: Spark reuses its Python workers."""
-    return sys.modules.setdefault(f"tillsight_worker_{name}", types.ModuleType(name))
+def worker_memory(name: str) -> dict:
+    """A dictionary that outlives a task, as Spark reuses its Python workers.
+
+    A worker keeps one only: it is dropped when another name is asked for, or
+    when a task of ``map_texts`` starts that asks for none.
+    """
+    kept = sys.modules.setdefault("tillsight_worker_memory", types.ModuleType("memory"))
+    if vars(kept).get("name") != name:
+        kept.name, kept.entries = name, {}
+    kept.wanted = True
+    return kept.entries
+
+
+def _drop_unwanted_memory() -> None:
+    kept = sys.modules.get("tillsight_worker_memory")
+    if kept and not kept.wanted:
+        kept.name, kept.entries = None, {}
