@@ -67,16 +67,20 @@ def encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
-def token_bytes(tokenizer) -> list[bytes]:
-    """The bytes that each id stands for.
+def byte_letters() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte, to the byte.
 
-    Byte-level vocabularies write every byte as one printable character:
-    printable Latin-1 characters stand for themselves, the other bytes, in
-    order, for the characters from 256 on.
+    Printable Latin-1 characters stand for themselves, the other bytes, in
+    order, are written as the characters from 256 on.
     """
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def token_bytes(tokenizer) -> list[bytes]:
+    """The bytes that each id stands for."""
+    byte_of = byte_letters()
     table = [b""] * (max(tokenizer.get_vocab().values(), default=-1) + 1)
     for token, number in tokenizer.get_vocab().items():
         table[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()

@@ -13,32 +13,57 @@ place each piece by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import os
 import zlib
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.byte_pairs import byte_letters, load_tokenizer
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
 #: Chunks of text whose ids a Python worker remembers before it drops the later half, and how long they may be.
 REMEMBERED_CHUNKS, REMEMBERED_CHARS = 400_000, 40
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
+#: Signs that often follow a word. An apostrophe may join it to letters after it.
+MARKS = ".,;:!?()[]{}\"#$%&*+-/=@_~"
 
 
-def _word_and_mark(chunk: str) -> tuple[str, str]:
+def _word_and_marks(chunk: str) -> tuple[str, str]:
     """Split a chunk so that few different words need the tokenizer.
 
-    The tokenizer ignores case and always parts a letter from a full stop or
-    comma after it. Only letters whose lower case is one letter are changed.
+    The tokenizer ignores case and always parts a letter from the signs after
+    it. Only letters whose lower case is one letter are changed.
     """
     word = chunk.lower() if max(chunk) < "\u0130" else chunk
-    return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+    bare = word.rstrip(MARKS)
+    return (bare, word[len(bare) :]) if bare != word and bare[-1:].isalpha() else (word, "")
+
+
+def _word_encoder(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
+    """A function that gives the ids of words and signs as little-endian unsigned 32-bit numbers.
+
+    Words of common letters alone need no normalising and no splitting, so
+    they go to the tokenizer's model at once, which is twice as fast.
+    """
+    model, letters = tokenizer.model, {b: c for c, b in byte_letters().items()}
+
+    def encode(words: list[str]) -> Iterable[bytes]:
+        plain = [w.isalpha() and max(w) < "\u0130" for w in words]
+        others = [w for w, direct in zip(words, plain, strict=True) if not direct]
+        found = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for word, direct in zip(words, plain, strict=True):
+            if direct:
+                written = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
+                yield array("I", [t.id for t in model.tokenize(written)]).tobytes()
+            else:
+                yield array("I", next(found).ids).tobytes()
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 1) -> DataFrame:
@@ -52,10 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     """
 
     def start():
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encode = _word_encoder(load_tokenizer(tokenizer_file))
         known: dict[str, bytes] = worker_memory(tokenizer_file)
         known[""] = b""
         end = np.uint32(end_id).astype("<u4").tobytes()
@@ -66,12 +88,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                 if len(known) > REMEMBERED_CHUNKS:
                     for chunk in list(known)[REMEMBERED_CHUNKS // 2 :]:  # common chunks came first
                         del known[chunk]
-                parts = {chunk: _word_and_mark(chunk) for chunk in set().union(*chunks).difference(known)}
+                parts = {chunk: _word_and_marks(chunk) for chunk in set().union(*chunks).difference(known)}
                 new = list({x for pair in parts.values() for x in pair}.difference(known))
-                for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = array("I", e.ids).tobytes()
-                for chunk, (word, mark) in parts.items():
-                    known[chunk] = known[word] + known[mark]
+                known.update(zip(new, encode(new), strict=True))
+                for chunk, (word, marks) in parts.items():
+                    if chunk != word:
+                        known[chunk] = known[word] + known[marks]
                 rows = []
                 for doc_id, words in zip(ids[at : at + 200], chunks, strict=True):
                     tokens = b"".join(map(known.__getitem__, words)) + end
