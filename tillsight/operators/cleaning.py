@@ -150,6 +150,11 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return out
 
 
+def kept_lines(raw: DataFrame) -> DataFrame:
+    """The raw lines that become sales lines, with all their columns and ``sale_date``."""
+    return parse_sale_date(raw.where(is_kept()))
+
+
 def cleaning_counts(raw: DataFrame) -> DataFrame:
     """Rows removed by each cleaning rule, each counted at its own stage.
 

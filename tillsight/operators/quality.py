@@ -129,6 +129,35 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(n)
 
 
+def _with_master(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int) -> DataFrame:
+    """The lines with ``_known`` and the master's categories as ``_m_`` columns, null for unknown products."""
+    master = catalog.select(
+        F.col("product_code").alias("_code"),
+        F.lit(True).alias("_known"),
+        *[F.col(c).alias(f"_m_{c}") for c in CATEGORY_COLUMNS],
+    )
+    if catalog.count() <= broadcast_max_rows:
+        master = F.broadcast(master)
+    return lines.join(master, lines["product_code"] == master["_code"], "left")
+
+
+def standardise_sales_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 200_000) -> DataFrame:
+    """The lines with the product master's categories, equal ones folded into one with ``copies``.
+
+    Lines of unknown products keep their own categories. Lines are equal when
+    all columns are, nulls included; they are counted in every scan task before
+    the shuffle. The master joins as in ``catalog_mismatch_lines``.
+    """
+    joined = _with_master(lines, catalog, broadcast_max_rows)
+    corrected = joined.select(
+        *[
+            F.when(F.col("_known"), F.col(f"_m_{c}")).otherwise(F.col(c)).alias(c) if c in CATEGORY_COLUMNS else F.col(c)
+            for c in lines.columns
+        ]
+    )
+    return corrected.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def catalog_mismatch_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 200_000) -> DataFrame:
     """Lines whose product is unknown or whose categories differ from the master.
 
@@ -138,14 +167,7 @@ def catalog_mismatch_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_r
     of category columns at the default), otherwise joined by shuffle, where
     adaptive execution splits a hot product.
     """
-    master = catalog.select(
-        F.col("product_code").alias("_code"),
-        F.lit(True).alias("_known"),
-        *[F.col(c).alias(f"_m_{c}") for c in CATEGORY_COLUMNS],
-    )
-    if catalog.count() <= broadcast_max_rows:
-        master = F.broadcast(master)
-    joined = lines.join(master, lines["product_code"] == master["_code"], "left")
+    joined = _with_master(lines, catalog, broadcast_max_rows)
     differs = [
         F.when(~F.col(c).eqNullSafe(F.col(f"_m_{c}")), F.lit(c)) for c in CATEGORY_COLUMNS
     ]

@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating the result of each query it can state.
 
-Each ``<query>.sql`` file is one query's body. It may use two shared inputs,
+Each ``<query>.sql`` file is one query's body. It may use shared inputs,
 ``valid_lines`` (checkout lines with a real sale date, plus ``sale_date``) and
-``kept_lines`` (the cleaned sales lines); ``load`` wraps the body so the text
+``kept_lines`` (the cleaned sales lines; ``kept_product_lines`` has them with
+all raw columns); ``load`` wraps the body so the text
 only needs the tables ``checkout_lines`` and ``product_catalog``. A body may
 name another query's result as ``{{query:name}}``; it is replaced by that
 query's SQL in parentheses. The SQL is written independently of the Spark
@@ -15,7 +16,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
-SHARED = ("valid_lines", "kept_lines", "customer_profile_lines")
+SHARED = ("valid_lines", "kept_lines", "kept_product_lines", "customer_profile_lines")
 
 
 _INCLUDE = re.compile(r"\{\{query:([a-z_]+)\}\}")

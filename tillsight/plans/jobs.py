@@ -9,11 +9,13 @@ table read back, which also cuts the lineage for whatever runs next.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning, customers, quality, revenue, segments
+from tillsight.operators import cleaning, customers, forecasts, quality, recommendations, revenue, segments, visits
 from tillsight.plans import reports, storage
 from tillsight.sources import read_checkout_lines, read_product_catalog, read_till_exports, till_csv
 
@@ -29,6 +31,11 @@ def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(raw_lines(spark, tables_dir))
 
 
+def product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same lines with all their raw columns, product codes included."""
+    return cleaning.kept_lines(raw_lines(spark, tables_dir))
+
+
 # Audits of the raw lines -----------------------------------------------------
 
 
@@ -92,6 +99,12 @@ def catalog_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+def standardise_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines with the master's categories and without repeats, written as a table that reruns replace."""
+    lines = quality.standardise_sales_lines(raw_lines(spark, tables_dir), read_product_catalog(spark, tables_dir))
+    return storage.write_table(lines, storage.job_output(spark, tables_dir, "standard_sales_lines"))
+
+
 # Cleaning steps ----------------------------------------------------------------
 
 
@@ -229,6 +242,23 @@ def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue.category_month_over_month(sales_lines(spark, tables_dir))
 
 
+def forecast_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of the last four weeks beside what was sold.
+
+    The forecasts for the four weeks after the data are written as the table
+    ``category_forecast``.
+    """
+    sales = sales_lines(spark, tables_dir)
+    daily = storage.run_table(forecasts.daily_category_revenue(sales), "daily_category_revenue")
+    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
+    if last is None:  # no lines: any day does
+        first = last = dt.date(2000, 1, 1)
+    storage.write_table(
+        forecasts.forecast_category_revenue(daily, last, first), storage.job_output(spark, tables_dir, "category_forecast")
+    )
+    return forecasts.backtest_category_revenue(daily, last - dt.timedelta(days=forecasts.HORIZON), first)
+
+
 # Customers -----------------------------------------------------------------------
 
 
@@ -256,6 +286,48 @@ def customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_recency(sales_lines(spark, tables_dir))
 
 
+def match_returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.match_returns_to_purchases(product_lines(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.cohort_retention(sales_lines(spark, tables_dir))
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.categories_bought_together(sales_lines(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Ten new products for each customer, learned without the last ``days``, so that hits can be counted.
+
+    Recommendations learned from all lines are written as the table
+    ``product_recommendations``. How much each list trusts similar customers is
+    settled on the ``days`` before those it is made for.
+    """
+    storage.ensure_checkpoint_dir(spark)
+    lines = product_lines(spark, tables_dir)
+    bought = storage.run_table(recommendations.purchases(lines), "purchases")
+    last = lines.agg(F.max("sale_date")).first()[0] or dt.date(2000, 1, 1)
+    columns = "customer_id long, rank int, product_code string, score double"
+    trust, lists = recommendations.TRUST[0], spark.createDataFrame([], columns)
+    for weeks_back in (2, 1, 0):
+        cutoff = last - dt.timedelta(days=weeks_back * days)
+        taste = recommendations.learn(bought.where(F.col("first_day") <= F.lit(cutoff)).drop("first_day"))
+        if taste is None:
+            continue
+        tried = recommendations.TRUST if weeks_back else (trust,)
+        found = storage.run_table(recommendations.recommend(taste, tried), "recommendations")
+        chosen = found.where(F.col("trust") == trust).drop("trust")
+        if weeks_back == 1:
+            lists = chosen
+        later = F.col("first_day").between(F.lit(cutoff + dt.timedelta(days=1)), F.lit(cutoff + dt.timedelta(days=days)))
+        trust = recommendations.best_trust(found, bought.where(later)) if weeks_back else trust
+    latest = chosen if taste else lists
+    storage.write_table(latest, storage.job_output(spark, tables_dir, "product_recommendations"))
+    return lists
+
+
 def _customer_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     sales = sales_lines(spark, tables_dir)
     return [
