@@ -26,6 +26,19 @@ from tillsight.schema import MONEY, WHOLE_MONEY
 DAYS = list(range(1, 32))
 
 
+#: What the revenue reports group by; dates and categories do not grow with the number of lines.
+SUMMARY_KEYS = ["sale_month", "sale_date", "sale_week", "sale_day", "product_type", "major_name", "mid_name", "minor_name"]
+
+
+def revenue_summary(sales: DataFrame) -> DataFrame:
+    """The lines summed to one row per day and category, with the net revenue as ``amount``.
+
+    Every report of this module that sums revenue gives the same result on the
+    summary as on the lines, so several reports need one scan of the lines.
+    """
+    return sales.groupBy(*SUMMARY_KEYS).agg(net_revenue().alias("amount"))
+
+
 def month_lines(sales: DataFrame, month: int = 201602) -> DataFrame:
     """One month's sales lines; a filter that reaches partition pruning or the scan."""
     return sales.where(F.col("sale_month") == F.lit(month))

@@ -364,15 +364,15 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_customers_by_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_visits(built_profile(spark, tables_dir))
+    return customers.top_customers_by_visits(customers.customer_ticket(sales_lines(spark, tables_dir)))
 
 
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_spend(built_profile(spark, tables_dir))
+    return customers.top_customers_by_spend(customers.customer_ticket(sales_lines(spark, tables_dir)))
 
 
 def top_customers_by_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customers.top_customers_by_ticket(built_profile(spark, tables_dir))
+    return customers.top_customers_by_ticket(customers.customer_ticket(sales_lines(spark, tables_dir)))
 
 
 def category_mix_top_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The data behind the sales, customer and segment charts, and their markers.
 
-``publish_sales_reports`` cleans the lines once and writes them (partitioned
-by month) so every report reads that table instead of re-cleaning the raw
-lines; the customer profile and the segmented profile are written once too.
+The sales reports share one summary of the lines (revenue per day and category),
+and the customer reports share one customer profile. Each is computed in one
+scan of the raw lines and stored for the run; no report reads the lines again.
 Each report is then written as its own dataset, replaced on a rerun.
 """
 
@@ -19,18 +19,17 @@ from tillsight.plans import storage
 from tillsight.sources import read_checkout_lines
 
 
-def sales_table(spark: SparkSession, tables_dir: str, name: str = "report_sales_lines") -> DataFrame:
-    """Clean the raw lines once into a month-partitioned table and read it back."""
+def shared_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The revenue summary and the customer profile, stored for one run."""
     sales = cleaning.clean_sales(read_checkout_lines(spark, tables_dir))
-    return storage.write_table(sales, storage.job_output(spark, tables_dir, name), partition_by=["sale_month"])
-
-
-def profile_table(spark: SparkSession, tables_dir: str, sales: DataFrame, name: str = "report_customer_profile") -> DataFrame:
-    return storage.write_table(customers.customer_profile(sales), storage.job_output(spark, tables_dir, name))
+    summary = storage.run_table(revenue.revenue_summary(sales), "revenue_summary")
+    names = customers.major_categories(summary)
+    profile = customers.customer_profile(sales, names if len(names) <= customers.MAX_WIDE_CATEGORIES else None)
+    return summary, storage.run_table(profile, "customer_profile")
 
 
 def chart_reports(sales: DataFrame, profile: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The deterministic chart reports, by name, over sales lines and profiles."""
+    """The deterministic chart reports, by name, over sales lines (or their summary) and profiles."""
     return {
         "monthly_revenue": lambda: revenue.monthly_revenue(sales),
         "day_of_month_average": lambda: revenue.day_of_month_average(sales),
@@ -51,13 +50,9 @@ def chart_reports(sales: DataFrame, profile: DataFrame) -> dict[str, Callable[[]
 def publish_sales_reports(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Write the 14 chart reports, one dataset each; returns (report, n_rows)."""
     storage.ensure_checkpoint_dir(spark)
-    sales = sales_table(spark, tables_dir)
-    profile = profile_table(spark, tables_dir, sales)
-    reports = chart_reports(sales, profile)
-    clustered = storage.write_table(
-        segments.cluster_customers(profile, k=k, seed=seed),
-        storage.job_output(spark, tables_dir, "report_segmented_profile"),
-    )
+    summary, profile = shared_tables(spark, tables_dir)
+    reports = chart_reports(summary, profile)
+    clustered = storage.run_table(segments.cluster_customers(profile, k=k, seed=seed), "segmented_profile")
     reports["cluster_category_ranking"] = lambda: segments.cluster_category_ranking(segments.cluster_profiles(clustered))
     counts = []
     for name, build in reports.items():
@@ -101,11 +96,7 @@ def marked_series(sales: DataFrame, profile: DataFrame) -> list[DataFrame]:
 
 def report_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markers of all marked charts in one DataFrame (one job when collected)."""
-    sales = cleaning.clean_sales(read_checkout_lines(spark, tables_dir))
-    profile = storage.write_table(
-        customers.customer_profile(sales), storage.job_output(spark, tables_dir, "marker_profile")
-    )
-    frames = marked_series(sales, profile)
+    frames = marked_series(*shared_tables(spark, tables_dir))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
