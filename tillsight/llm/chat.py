@@ -41,6 +41,10 @@ LAYOUTS = {
 FIELDS = """role string, text string, content string, prompt string, response string, completion string,
     instruction string, input string, output string, messages array<struct<role:string,content:string>>,
     conversations array<struct<`from`:string,value:string>>"""
+#: Fields that may hold lists of objects.
+NESTED = ("conversations", "messages")
+#: Spark's JSON reader gives up on strings over 20 million characters unless told otherwise.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 OPEN, CLOSE, END = "<|", "|>", "<|end|>"
 
 
@@ -55,14 +59,28 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), leaf, "")
 
 
+def long_record_paths(record: Column) -> Column:
+    """The same description for records that are too long for a variant; null for what is no JSON object."""
+    lists = F.from_json(record, ", ".join(f"{n} array<map<string,string>>" for n in NESTED), ANY_LENGTH)
+    described = lambda name: F.concat(name, F.lit(": ARRAY<OBJECT<"), F.array_join(_keys(F.when(name == NESTED[0], lists[NESTED[0]]).otherwise(lists[NESTED[1]])), ", "), F.lit(">>"))
+    is_list = lambda name: F.coalesce(*[F.when((name == n) & lists[n].isNotNull(), F.lit(True)) for n in NESTED], F.lit(False))
+    fields = F.transform(F.array_sort(F.json_object_keys(record)), lambda name: F.when(is_list(name), described(name)).otherwise(name))
+    return F.concat(F.lit("OBJECT<"), F.array_join(fields, ", "), F.lit(">"))
+
+
+def _keys(objects: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(objects, F.map_keys))))
+
+
 def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Add ``layout`` (the fingerprint) and ``turns``, an array of (role, text).
 
     Null roles and texts become empty. ``turns`` is null where the record is
     null, is no JSON or has an unknown layout, so that such rows can be listed.
     """
-    layout = fingerprint(field_paths(F.try_parse_json(record_col)))
-    known = records.withColumn("layout", layout).withColumn("_record", F.from_json(record_col, FIELDS))
+    paths = F.coalesce(field_paths(F.try_parse_json(record_col)), long_record_paths(F.col(record_col)))
+    known = records.withColumn("layout", F.when(paths.isNotNull(), fingerprint(paths)))
+    known = known.withColumn("_record", F.from_json(record_col, FIELDS, ANY_LENGTH))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for paths, mapping in LAYOUTS.items():
         fits = F.col("layout") == fingerprint(F.lit(paths))
@@ -73,6 +91,11 @@ def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame
     return known.withColumn("turns", filled).drop("_record")
 
 
+def unreadable_records(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """The records that add no turns: no JSON, or of an unknown layout. Nulls are not listed."""
+    return canonical_turns(records, record_col).where(F.col("turns").isNull() & F.col(record_col).isNotNull()).select(records.columns)
+
+
 def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"[<|\[\\]", r"$0\\")
 
@@ -113,7 +136,7 @@ def format_conversations(records: DataFrame, id_col: str, order_col: str, record
 
     Records of one conversation are put in order by ``order_col`` (nulls
     first, ties by role, then text); equal rows are separate turns. Records
-    of unknown layout add no turns. An empty table gives an empty table.
+    of unknown layout add no turns; ``unreadable_records`` lists them. An empty table gives an empty table.
     """
     turn = F.expr("transform(turns, (t, i) -> struct(_order as place, i as part, t.role as role, t.text as text))")
     turns = canonical_turns(records.select(F.col(id_col), F.col(order_col).alias("_order"), F.col(record_col).alias("record")))
