@@ -33,8 +33,8 @@ EDGES = ".,;:!?\"'()[]{}<>#%&*$|`~_-=+/\\"
 #: Letters a to z are 1 to 26, any other letter is 27 and all else ends a word.
 SIGNS = 28
 CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
-#: Longer words are shortened and taken apart before they are restored.
-MAX_DISGUISED = 24
+#: Restored words of up to so many characters are remembered.
+REMEMBERED_CHARS = 24
 REPEATED = re.compile(r"([^\W_])\1{2,}")
 #: Signs that stand for no letter, or too many of one that might.
 BREAKS = re.compile(r"[^\w@$!|+*]|_|([@$!|+*])\1{7,}")
@@ -42,7 +42,6 @@ BREAKS = re.compile(r"[^\w@$!|+*]|_|([@$!|+*])\1{7,}")
 STEMS = (4, 5, 6)
 #: A telling term is so many times likelier to be in a toxic document than in a clean one.
 MIN_ODDS = 20
-MAX_TERMS = 10_000
 
 
 def character_counts(docs: DataFrame) -> np.ndarray:
@@ -110,7 +109,7 @@ def restore(word: str, model: np.ndarray) -> str:
 def decoder(model: np.ndarray) -> Callable[[str], str]:
     """``restore`` with a memory for words of usual length."""
     known = lru_cache(100_000)(lambda word: restore(word, model))
-    return lambda word: known(word) if len(word) <= MAX_DISGUISED else restore(word, model)
+    return lambda word: known(word) if len(word) <= REMEMBERED_CHARS else restore(word, model)
 
 
 def restored_words(text: str, decode) -> set[str]:
@@ -124,13 +123,12 @@ def restored_words(text: str, decode) -> set[str]:
         if core.isalpha() and not (stretched and STRETCHED.search(core)):
             plain.add(core)
         elif any("a" <= c <= "z" for c in word):
-            if len(word) > MAX_DISGUISED:
-                word = REPEATED.sub(r"\1\1", word)
-            if len(word) <= MAX_DISGUISED:
-                plain.add(word.strip(EDGES))
-                plain.add(decode(word.strip(".,;:?\"'()")))
-            else:
-                for part in BREAKS.sub(" ", word).split():
+            # Signs may stand inside a word or between words, so it is read both ways.
+            word = REPEATED.sub(r"\1\1", word)
+            plain.add(word.strip(EDGES))
+            plain.add(decode(word.strip(".,;:?\"'()")))
+            for part in BREAKS.sub(" ", word).split():
+                if part != word:
                     plain |= {part, decode(part)}
     for m in SPACED.finditer(text):
         plain.add(decode(re.sub(r"[ .\-_]", "", m[0])))
@@ -184,7 +182,8 @@ def toxic_terms(labelled: DataFrame, model: np.ndarray) -> tuple[float, dict[str
     if not n0 or not n1:
         return base, {}
     compared = counts.count()
-    chosen = {r["term"] for r in _telling(counts.where("term != ''"), n0, n1, compared).limit(MAX_TERMS).collect()}
+    # No more than the words of the labelled texts, whose number is bounded.
+    chosen = {r["term"] for r in _telling(counts.where("term != ''"), n0, n1, compared).collect()}
 
     def start_contexts():
         def work(labels: list, texts: list) -> Iterable[dict]:
