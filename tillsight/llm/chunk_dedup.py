@@ -44,26 +44,28 @@ def chunk_ends(data: np.ndarray, mask_bits: int, min_bytes: int) -> list[int]:
 
 
 def document_chunks(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32) -> DataFrame:
-    """One row per chunk: doc_id, start, end (bytes) and digest."""
+    """One row per chunk: doc_id, text_key, start, end (bytes) and its 128-bit digest as two numbers."""
 
     def start():
-        def work(ids: list, texts: list) -> Iterable[dict]:
-            for at in range(0, len(ids), 500):
-                out: list[list] = [[], [], [], []]
-                for doc_id, text in zip(ids[at : at + 500], texts[at : at + 500], strict=True):
+        def work(keys: list, texts: list) -> Iterable[dict]:
+            rows = list(zip(*keys, texts, strict=True))
+            for at in range(0, len(rows), 500):
+                out: list[list] = [[], [], [], [], [], []]
+                for doc_id, text_key, text in rows[at : at + 500]:
                     raw = text.encode()
                     if raw:
                         ends = chunk_ends(np.frombuffer(raw, np.uint8), mask_bits, min_bytes)
                         starts = [0, *ends[:-1]]
-                        out[0] += [doc_id] * len(ends)
-                        out[1] += starts
-                        out[2] += ends
-                        out[3] += [xxhash.xxh3_64_intdigest(raw[a:b]) - 2**63 for a, b in zip(starts, ends, strict=True)]
-                yield dict(zip(("doc_id", "start", "end", "digest"), out, strict=True))
+                        digests = [xxhash.xxh3_128_intdigest(raw[a:b]) for a, b in zip(starts, ends, strict=True)]
+                        high, low = [(d >> 64) - 2**63 for d in digests], [d % 2**64 - 2**63 for d in digests]
+                        same = [doc_id] * len(ends), [text_key] * len(ends)
+                        for column, values in zip(out, (*same, starts, ends, high, low), strict=True):
+                            column += values
+                yield dict(zip(("doc_id", "text_key", "start", "end", "high", "low"), out, strict=True))
 
         return work
 
-    return map_texts(docs, start, "doc_id long, start int, end int, digest long")
+    return map_texts(docs, start, "doc_id long, text_key long, start int, end int, high long, low long")
 
 
 def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min_run_bytes: int = 64) -> DataFrame:
@@ -73,24 +75,25 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
     chunk is removed when a document with a smaller id has it and the
     neighbouring chunks removed with it make ``min_run_bytes`` or more. Runs
     of any length go when they are the whole document, or reach its end with
-    more than the last chunk, so exact copies leave nothing. Ids must differ;
-    rows without an id are returned whole. Null texts count as empty.
+    more than the last chunk, so exact copies leave nothing. Rows with equal
+    ids lose nothing to each other, and rows without an id are returned whole.
+    Null texts count as empty.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     chunks = stored(document_chunks(texts.where("doc_id is not null"), mask_bits, min_bytes), "chunks")
     repeated = (
-        chunks.groupBy("digest")
+        chunks.groupBy("high", "low")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
-        .select("digest", "first_id")
+        .select("high", "low", "first_id")
     )
     # A span travels as one number, its start above its end: much less memory than a struct.
     span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     spans = (
-        chunks.join(repeated, "digest")
+        chunks.join(repeated, ["high", "low"])
         .where(F.col("doc_id") > F.col("first_id"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))  # equal rows have the same spans
     )
 
     def start():
@@ -113,5 +116,5 @@ def remove_repeats(docs: DataFrame, mask_bits: int = 5, min_bytes: int = 32, min
 
         return work
 
-    joined = texts.join(spans, "doc_id", "left").select("doc_id", "spans", "text")
+    joined = texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "spans", "text")
     return map_texts(joined, start, "doc_id long, text string, n_bytes long, n_removed long, n_spans long")
