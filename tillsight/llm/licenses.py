@@ -36,8 +36,23 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "gnu general public license version 3": "gpl-3",
+    "gnu general public license version 2": "gpl-2",
+    "gnu lesser general public license version": "lgpl",
+    "gnu affero general public license": "agpl",
+    "mozilla public license version 2 0": "mpl",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2",
+    "spdx license identifier gpl 2 0": "gpl-2",
+    "spdx license identifier gpl 3 0": "gpl-3",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier mpl 2 0": "mpl",
+    "spdx license identifier bsd 2 clause": "bsd",
+    "spdx license identifier bsd 3 clause": "bsd",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: Notices of so few k-grams must be found whole: one word may tell two licenses apart.
+SHORT_NOTICE = 4
 #: ASCII letters in lower case; every other ASCII character but digits parts words.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
@@ -75,9 +90,9 @@ def scan_licenses(
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the
     places where the words of one of ``phrases`` (``k`` words or more) stand
     next to each other; ``labels`` adds the ``notices`` of which at least
-    ``min_found`` is found on diagonals at most ``max_shift`` apart. ``score``
+    ``min_found`` (all, of short ones) is found on diagonals at most ``max_shift`` apart. ``score``
     is the largest share found of any phrase or notice. Null and empty texts
-    have no words and no labels.
+    have no words and no labels. Rows with equal ids are separate documents.
     """
     templates = [(t.encode().split(), label, exact) for d, exact in ((phrases, True), (notices, False)) for t, label in d.items()]
     ids = {w: i for i, w in enumerate(sorted({w for t, _, _ in templates for w in t}))}
@@ -106,19 +121,20 @@ def scan_licenses(
         )
     )
     scanned = map_texts(ids_and_texts(docs), start, "doc_id long, n_words long, hits array<struct<at:long,gram:long>>")
+    scanned = scanned.withColumn("row", F.monotonically_increasing_id())
     votes = (
-        scanned.select("doc_id", "n_words", F.explode_outer("hits").alias("hit"))
-        .select("doc_id", "n_words", "hit.at", "hit.gram")
+        scanned.select("row", "doc_id", "n_words", F.explode_outer("hits").alias("hit"))
+        .select("row", "doc_id", "n_words", "hit.at", "hit.gram")
         .join(notice_places, "gram", "left")
-        .groupBy("doc_id", "n_words", "template", "grams", "label", "exact", (F.col("at") - F.col("template_at")).alias("diagonal"))
+        .groupBy("row", "doc_id", "n_words", "template", "grams", "label", "exact", (F.col("at") - F.col("template_at")).alias("diagonal"))
         .agg(F.bit_or(F.expr("shiftleft(1L, template_at)")).alias("found"))
     )
-    by_template = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(by_template) > max_shift
     full = F.when(F.col("exact") & (F.bit_count("found") == F.col("grams")), F.col("diagonal"))
     spans = (
         votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_template))
-        .groupBy("doc_id", "n_words", "template", "grams", "label", "span")
+        .groupBy("row", "doc_id", "n_words", "template", "grams", "label", "span")
         .agg(
             F.count(full).alias("n_full"),
             F.min(full).alias("first_full"),
@@ -128,10 +144,11 @@ def scan_licenses(
         )
     )
     base = F.when(F.col("n_full") > 0, F.col("label"))
-    added = F.when(~F.col("exact") & (F.col("share") >= min_found), F.col("label"))
+    enough = F.col("share") >= F.when(F.col("grams") <= SHORT_NOTICE, 1.0).otherwise(min_found)
+    added = F.when(~F.col("exact") & enough, F.col("label"))
     listed = lambda *sets: F.array_join(F.array_sort(F.array_distinct(F.concat(*sets))), ",")
     return (
-        spans.groupBy("doc_id", "n_words")
+        spans.groupBy("row", "doc_id", "n_words")
         .agg(
             F.sum("n_full").alias("n_base"),
             F.min("first_full").alias("first_word"),

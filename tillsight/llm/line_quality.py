@@ -99,11 +99,11 @@ def judge_documents(
     ``max_repeat_share`` of them in repeated three-word windows. Otherwise a
     document is kept unless removing the lines that over ``line_share`` of
     its host's different documents carry, and over ``line_limit`` of them,
-    leaves less than ``min_left_share`` of its words. An empty table gives an
-    empty table.
+    leaves less than ``min_left_share`` of its words. Every row is judged by
+    itself, whatever ids repeat. An empty table gives an empty table.
     """
-    table = stored(document_lines(docs, host_col), "document-lines")
-    lines = table.select("doc_id", "host", "digest", F.explode("lines").alias("l")).select("doc_id", "host", "digest", "l.*")
+    table = stored(document_lines(docs, host_col).withColumn("row", F.monotonically_increasing_id()), "document-lines")
+    lines = table.select("row", "host", "digest", F.explode("lines").alias("l")).select("row", "host", "digest", "l.*")
     sizes = table.select(F.col("host").alias("sized_host"), "digest").distinct().groupBy("sized_host").agg(F.count("*").alias("host_documents"))
     common = (
         lines.groupBy("host", "line", "digest")
@@ -117,14 +117,13 @@ def judge_documents(
     )
     removed = (
         lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
-        .groupBy(F.col("doc_id").alias("removed_id"), F.col("digest").alias("removed_digest"))
+        .groupBy(F.col("row").alias("removed_row"))
         .agg(F.sum("words").alias("n_common_words"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("digest") == F.col("removed_digest"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     common_words = F.coalesce("n_common_words", F.lit(0))
     enough = F.col("n_words") - common_words >= min_left_share * F.col("n_words")
-    return table.join(removed, same, "left").select(
+    return table.join(removed, F.col("row") == F.col("removed_row"), "left").select(
         *[c for c in FIELDS if c not in ("host", "digest", "lines")],
         common_words.alias("n_common_words"),
         failed.alias("base_failed"),
