@@ -52,6 +52,8 @@ ENCODINGS = (
 #: The first encodings have letters of one case. Their keys may be divided into groups.
 ONE_CASE, SEPARATORS = 6, re.compile(r"[-_]")
 CELLS, BINS, LENGTH_CLASSES = 9, 20, 5
+#: Ordinary strings assumed in each length class, so that a handful of strings cannot make all look random.
+ASSUMED_ORDINARY = 10
 
 
 def _chi_squared_tail(x: float, half_df: int) -> float:
@@ -158,15 +160,15 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", false_discovery_rate:
     spans = stored(spans.select(F.col("doc_id").alias("masked_id"), "spans"), "secrets")
     cut = lambda text, a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int"))
     put = lambda done, s: F.struct(
-        F.when(s["start"] >= done["at"], F.concat(done["text"], cut(F.col("text"), done["at"], s["start"]), F.lit(mask)))
+        F.when(s["start"] >= done["at"], F.concat(done["text"], cut(docs["text"], done["at"], s["start"]), F.lit(mask)))
         .otherwise(done["text"])
         .alias("text"),
         F.greatest(done["at"], s["end"]).alias("at"),
     )
     begin = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    masked = F.aggregate(spans["spans"], begin, put, lambda done: F.concat(done["text"], cut(F.col("text"), done["at"], F.length("text"))))
-    joined = docs.join(sent_if_small(spans), F.col("doc_id") == F.col("masked_id"), "left")
-    text = F.when(spans["spans"].isNotNull(), masked).otherwise(F.col("text")).alias("text")
+    masked = F.aggregate(spans["spans"], begin, put, lambda done: F.concat(done["text"], cut(docs["text"], done["at"], F.length(docs["text"]))))
+    joined = docs.join(sent_if_small(spans), docs["doc_id"] == spans["masked_id"], "left")
+    text = F.when(spans["spans"].isNotNull(), masked).otherwise(docs["text"]).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 
@@ -177,6 +179,7 @@ def _bounds(table: DataFrame, rate: float) -> list[float]:
     seen = np.zeros((LENGTH_CLASSES, BINS))
     for row in counts.collect():  # at most LENGTH_CLASSES x BINS rows
         seen[row["size"], row["bin"]] = row["count"]
+    seen[:, 0] += ASSUMED_ORDINARY
     bounds = []
     for by_bin in seen:
         a_bin = by_bin[BINS // 2 :].sum() / (BINS - BINS // 2)  # random strings in each bin

@@ -36,19 +36,25 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 #: Bytes that Spark hands a Python task at a time, save where one row is longer.
 BATCH_BYTES = 8_000_000
-#: Document ids up to which a list of ids is sent to every task.
-MAX_BROADCAST_IDS = 2_000_000
+#: Rows and bytes up to which a table is sent to every task.
+MAX_SENT_ROWS, MAX_SENT_BYTES = 1_000_000, 64_000_000
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
-    """Have a stored table sent to every task when it has few enough rows."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_IDS else rows
+    """Have a stored table sent to every task when it is small enough.
+
+    Lists and texts count with their real length, other values as 8 bytes.
+    """
+    sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda c: F.size(c) * 16}
+    size = sum((F.coalesce(sizes.get(f.dataType.typeName(), lambda _: F.lit(8))(f"`{f.name}`"), F.lit(0)) + 8 for f in rows.schema), F.lit(0))
+    n, n_bytes = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(rows) if n <= MAX_SENT_ROWS and n_bytes <= MAX_SENT_BYTES else rows
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among those of ``unwanted``, with all their columns."""
     ids = stored(unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct(), "unwanted-ids")
-    return docs.join(sent_if_small(ids), F.col("doc_id") == F.col("unwanted_id"), "left_anti")
+    return docs.join(sent_if_small(ids), docs["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
 def map_texts(
