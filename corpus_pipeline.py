@@ -18,42 +18,44 @@ from tillsight.llm.tables import stored, without
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a new doc_id for every row; ``given_id`` has the one they came with."""
-    rows = docs.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", F.monotonically_increasing_id())
+    """The documents as a new doc_id for every row, the text, and all other columns in ``given``."""
+    given = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("given")
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), docs["text"], given)
     return stored(rows, "numbered-documents")  # the numbers would differ if they were made again
 
 
-def with_given_ids(rows: DataFrame) -> DataFrame:
-    """Numbered documents with the doc_id they came with."""
-    return rows.select(*[F.col(c).alias("doc_id") if c == "given_id" else c for c in rows.columns if c != "doc_id"])
+def with_given_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Numbered documents with the columns they came with."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("given")[c].alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not scored as toxic."""
     rows = numbered(docs)
-    scores = toxicity.score_documents(rows, read(spark, sf_dir, "labels"), labelled_by="given_id")
-    return with_given_ids(without(rows, scores.where("predicted = 1")))
+    scores = toxicity.score_documents(rows, read(spark, sf_dir, "labels"), labelled_by="given.doc_id")
+    return with_given_columns(without(rows, scores.where("predicted = 1")), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates one document with the least id."""
     rows = numbered(docs)
-    groups = jaccard.near_duplicate_groups(rows).join(rows.select("doc_id", "given_id"), "doc_id")
+    groups = jaccard.near_duplicate_groups(rows).join(rows.select("doc_id", F.col("given.doc_id").alias("given_id")), "doc_id")
     groups = stored(groups.select("doc_id", "given_id", "component_id"), "near-duplicate-groups")
     order = F.struct(F.col("given_id").isNull().alias("unnamed"), "given_id", "doc_id")
     kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_id")
-    return with_given_ids(without(rows, groups.join(kept, "doc_id", "left_anti")))
+    return with_given_columns(without(rows, groups.join(kept, "doc_id", "left_anti")), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     rows = numbered(docs)
-    return with_given_ids(without(rows, decontamination.find_contaminated(rows, read(spark, sf_dir, "benchmark"))))
+    found = decontamination.find_contaminated(rows, read(spark, sf_dir, "benchmark"))
+    return with_given_columns(without(rows, found), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked; n_chars follows the text."""
-    masked = with_given_ids(secrets.mask_secrets(numbered(docs)))
+    masked = with_given_columns(secrets.mask_secrets(numbered(docs)), docs.columns)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
