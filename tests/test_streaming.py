@@ -91,18 +91,26 @@ def test_customer_profile_stream(spark, scratch_dir, folder):
     got = profile.read_customer_profile(spark, table)
     assert got.columns == expected.columns
     assert_same_rows(spark_rows(got), spark_rows(expected), folder)
-    # One customer buys again: only their bucket is rewritten, and a replay of the batch changes nothing.
-    last = max(int(name.split("=")[1]) for name in os.listdir(table) if name.startswith("version="))
+    # One customer buys again: the batch writes that customer's rows alone, and replaying it changes nothing.
+    batches = lambda kind: [int(name.split("=")[1]) for name in os.listdir(f"{table}/{kind}") if name.startswith("batch=")]
+    last = max(batches("log"))
     assert last > 0
     landed = spark.read.parquet(f"{data_dir(folder)}/checkout_lines.parquet")
     known = landed.where("customer_id is not null").limit(1).select("customer_id").first().customer_id
     one = landed.where(F.col("customer_id") == known)
     for _ in range(2):
-        profile.merge_batch(one, table, last + 1, buckets=64)
+        profile.merge_batch(one, table, last + 1)
         replayed = spark_rows(profile.read_customer_profile(spark, table))
     twice = spark_rows(customers.customer_profile(batch.unionByName(cleaning.clean_sales(one))))
     assert_same_rows(replayed, twice, folder)
-    assert len([name for name in os.listdir(f"{table}/version={last + 1}") if name.startswith("bucket=")]) == 1
+    written = spark.read.parquet(f"{table}/changes/batch={last + 1}")
+    assert written.count() == cleaning.clean_sales(one).select("major_name").distinct().count()
+    # Folding all changes into a full table, and replaying that, gives the same profile as well.
+    nothing = one.where("false")
+    for _ in range(2):
+        profile.merge_batch(nothing, table, last + 2, min_folded=0)
+        assert last + 2 in batches("full")
+        assert_same_rows(spark_rows(profile.read_customer_profile(spark, table)), twice, folder)
 
 
 def test_till_ingest_stream(spark, scratch_dir):

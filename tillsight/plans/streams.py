@@ -54,8 +54,8 @@ def stream_top_minor_categories_by_month(spark: SparkSession, tables_dir: str) -
 
 def stream_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_folder(spark, "customer_profile", tables_dir)
-    table = os.path.join(root, "profile")
-    query = profile.start_customer_profile(_lines(spark, tables_dir), table, os.path.join(root, "profile_checkpoint"))
+    table = os.path.join(root, "profile_table")
+    query = profile.start_customer_profile(_lines(spark, tables_dir), table, os.path.join(root, "profile_table_checkpoint"))
     common.run_to_end(query)
     return profile.read_customer_profile(spark, table)
 

@@ -1,15 +1,19 @@
 """The customer profile, maintained incrementally from streamed lines.
 
-The profile table keeps one row per customer: the purchase dates seen (so a
-date arriving in two batches is one visit), the net spend in cents and the
-spend per major category. Customers are dealt into buckets by a hash of their
-id. Each micro-batch is summed by customer and category, then merged into the
-buckets it touches, whose new contents are written under ``version=N`` for
-batch N; other buckets stay as they are. A bucket's current rows are those of
-its latest version.
+Each micro-batch is summed to what it adds: one row for each customer and major
+category it touches, with the cents spent and the purchase dates. That row is all
+that is written, so a batch costs as much as the customers in it. Sums and sets
+of dates can be added up in any order, so the current table is the latest full
+one plus the changes since.
 
-A batch only reads versions before its own and replaces its own folder, so
-replaying it after a failure changes nothing.
+When the changes since the last full table have as many rows as that table has,
+they are folded into a new one. The table at least doubles between two such
+steps or was read as often as it was written, so their cost per change stays the
+same however large it grows.
+
+A batch only reads what earlier batches wrote and replaces its own folders, so
+replaying it after a failure changes nothing. A log row is written last; what it
+doesn't name isn't read.
 
 Category keys are all the major names seen so far, including those of lines
 without a customer (kept under a null id), and missing keys read as 0, so a
@@ -20,70 +24,68 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.functions.money import exact_mean
+from tillsight.functions.money import cents_to_money, exact_mean, sum_cents
 from tillsight.operators.cleaning import clean_sales
 from tillsight.plans.storage import write_table
 from tillsight.schema import MONEY
 from tillsight.streaming.common import apply_trigger
 
-CUSTOMER_SCHEMA = "customer_id long, dates array<date>, total_cents long, spend map<string,long>"
-TABLE_SCHEMA = f"{CUSTOMER_SCHEMA}, version long, bucket int"
+SCHEMA = "customer_id long, major_name string, cents long, dates array<date>"
+#: One row per batch: its id, how many rows of changes it wrote, and those of the full table if it wrote one.
+LOG_SCHEMA = "batch long, changed long, full long"
+#: Changes are not folded before there are so many.
+MIN_FOLDED = 100_000
 
 
 def customer_changes(lines: DataFrame) -> DataFrame:
-    """What new lines add to each customer: dates, total cents and cents per category.
+    """What new lines add: cents and dates per customer and major category.
 
     Sums start inside each scan task, so a card with very many lines reaches
-    the last step as one row per category.
+    the shuffle as one row per category.
     """
-    cents = F.coalesce(F.sum((F.col("amount") * 100).cast("long")), F.lit(0))
-    by_category = (
+    return (
         clean_sales(lines)
         .groupBy("customer_id", "major_name")
-        .agg(cents.alias("cents"), F.collect_set("sale_date").alias("dates"))
-    )
-    named = F.collect_list(F.when(F.col("major_name").isNotNull(), F.struct("major_name", "cents")))
-    return by_category.groupBy("customer_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
-        F.sum("cents").alias("total_cents"),
-        F.map_from_entries(named).alias("spend"),
+        .agg(F.coalesce(sum_cents("amount"), F.lit(0)).alias("cents"), F.collect_set("sale_date").alias("dates"))
     )
 
 
-def _current_rows(table: DataFrame) -> DataFrame:
-    """Each bucket's rows of its latest version."""
-    latest = table.groupBy("bucket").agg(F.max("version").alias("version"))  # one row per bucket
-    return table.join(F.broadcast(latest), ["bucket", "version"], "left_semi")
-
-
-def merge_batch(lines: DataFrame, table_path: str, batch_id: int, buckets: int) -> None:
-    """Upsert the customers of one micro-batch into the profile table."""
-    changes = customer_changes(lines).withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(buckets))).persist()
-    touched = changes.select("bucket").distinct()  # at most one row per bucket
-    before = lines.sparkSession.read.schema(TABLE_SCHEMA).parquet(table_path).where(F.col("version") < batch_id)
-    old = _current_rows(before).join(F.broadcast(touched), "bucket", "left_semi").alias("old")
-    new = changes.alias("new")
-
-    def either(name: str, empty) -> tuple:
-        return F.coalesce(f"old.{name}", empty), F.coalesce(f"new.{name}", empty)
-
-    no_dates, no_spend = F.array().cast("array<date>"), F.create_map().cast("map<string,long>")
-    old_cents, new_cents = either("total_cents", F.lit(0))
-    merged = old.join(new, F.col("old.customer_id").eqNullSafe(F.col("new.customer_id")), "full").select(
-        F.coalesce("old.customer_id", "new.customer_id").alias("customer_id"),
-        F.array_union(*either("dates", no_dates)).alias("dates"),
-        (old_cents + new_cents).alias("total_cents"),
-        F.map_zip_with(
-            *either("spend", no_spend), lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-        ).alias("spend"),
-        F.coalesce("old.bucket", "new.bucket").alias("bucket"),
-    )
-    write_table(merged, os.path.join(table_path, f"version={batch_id}"), partition_by=["bucket"])
-    changes.unpersist()
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "major_name").agg(F.sum("cents").alias("cents"), _all_dates().alias("dates"))
+
+
+def _all_dates() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("dates")))
+
+
+def _current_rows(spark: SparkSession, table_path: str, before: int | None = None) -> tuple[DataFrame, int, int]:
+    """The table's rows as of ``before``, not added up yet; how many are full ones, and how many changes."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(table_path, "log"))
+    log = log if before is None else log.where(F.col("batch") < before)
+    last = log.where("full is not null").orderBy(F.desc("batch")).select("batch", "full").first()
+    last_full, n_full = last if last else (-1, 0)
+    changes = log.where(F.col("batch") > last_full).agg(F.max("batch"), F.coalesce(F.sum("changed"), F.lit(0))).first()
+    read = lambda kind: spark.read.schema(f"{SCHEMA}, batch long").parquet(os.path.join(table_path, kind))
+    full = read("full").where(F.col("batch") == last_full)
+    since = read("changes").where((F.col("batch") > last_full) & (F.col("batch") <= (last_full if changes[0] is None else changes[0])))
+    return full.union(since).drop("batch"), n_full, changes[1]
+
+
+def merge_batch(lines: DataFrame, table_path: str, batch_id: int, min_folded: int = MIN_FOLDED) -> None:
+    """Add one micro-batch to the profile table."""
+    spark = lines.sparkSession
+    part = lambda kind: os.path.join(table_path, kind, f"batch={batch_id}")
+    changes = write_table(customer_changes(lines), part("changes"))
+    changed = changes.count()
+    before, n_full, n_changes = _current_rows(spark, table_path, batch_id)
+    full = None
+    if n_changes + changed >= max(n_full, min_folded):
+        full = write_table(_added_up(before.union(changes)), part("full")).count()
+    write_table(spark.createDataFrame([(changed, full)], "changed long, full long").coalesce(1), part("log"))
 
 
 def start_customer_profile(
@@ -92,49 +94,37 @@ def start_customer_profile(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
-    """Keep the profile table up to date with streamed lines.
-
-    ``buckets`` must stay the same for the life of a table; choose it so that
-    a bucket's customers fill a few files.
-    """
-    nothing = lines.sparkSession.createDataFrame([], f"{CUSTOMER_SCHEMA}, bucket int")
-    nothing.write.mode("ignore").partitionBy("bucket").parquet(os.path.join(table_path, "version=-1"))
-    writer = lines.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch(batch, table_path, batch_id, buckets)
-    ).option("checkpointLocation", checkpoint_path)
+    """Keep the profile table up to date with streamed lines."""
+    spark = lines.sparkSession
+    for kind, schema in (("changes", SCHEMA), ("full", SCHEMA), ("log", "changed long, full long")):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(table_path, kind, "batch=-1"))
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, table_path, batch_id)).option(
+        "checkpointLocation", checkpoint_path
+    )
     return apply_trigger(writer, available_now, processing_time).start()
 
 
-def _cents_to_money(cents):
-    return (cents.cast("decimal(38,0)") / 100).cast(MONEY)
-
-
 def read_customer_profile(spark: SparkSession, table_path: str) -> DataFrame:
     """The profile of every customer, with all category keys filled."""
-    current = _current_rows(spark.read.schema(TABLE_SCHEMA).parquet(table_path))
+    rows = _added_up(_current_rows(spark, table_path)[0])
     # Every category name seen, as one value (a scalar subquery over the distinct names).
-    all_names = (
-        current.select(F.explode(F.map_keys("spend")).alias("k"))
-        .distinct()
-        .agg(F.array_sort(F.collect_list("k")).alias("all_names"))
-        .scalar()
+    all_names = rows.where("major_name is not null").agg(F.array_sort(F.collect_set("major_name"))).scalar()
+    named = F.collect_list(F.when(F.col("major_name").isNotNull(), F.struct("major_name", "cents")))
+    current = (
+        rows.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(_all_dates().alias("dates"), F.sum("cents").alias("total_cents"), F.map_from_entries(named).alias("spend"))
     )
     filled = F.map_from_arrays(
         F.col("all_names"),
-        F.transform("all_names", lambda k: _cents_to_money(F.coalesce(F.try_element_at("spend", k), F.lit(0)))),
+        F.transform("all_names", lambda k: cents_to_money(F.coalesce(F.try_element_at("spend", k), F.lit(0)))),
     )
-    total = _cents_to_money(F.col("total_cents"))
-    visits = F.size("dates").cast("long")
-    return (
-        current.where(F.col("customer_id").isNotNull())
-        .select("*", all_names.alias("all_names"))
-        .select(
-            "customer_id",
-            visits.alias("visits"),
-            total.alias("total_spend"),
-            filled.alias("category_spend"),
-            exact_mean(total, visits, scale=2, places=2).cast(MONEY).alias("avg_ticket"),
-        )
+    total, visits = cents_to_money(F.col("total_cents")), F.size("dates").cast("long")
+    return current.select("*", all_names.alias("all_names")).select(
+        "customer_id",
+        visits.alias("visits"),
+        total.alias("total_spend"),
+        filled.alias("category_spend"),
+        exact_mean(total, visits, scale=2, places=2).cast(MONEY).alias("avg_ticket"),
     )
