@@ -26,7 +26,7 @@ from tillsight.llm.byte_pairs import byte_letters, load_tokenizer
 from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 
 #: Chunks of text whose ids a Python worker remembers before it drops the later half, and how long they may be.
-REMEMBERED_CHUNKS, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED_CHUNKS, REMEMBERED_CHARS = 300_000, 40
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
 #: Signs that often follow a word. An apostrophe may join it to letters after it.

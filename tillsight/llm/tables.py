@@ -78,12 +78,7 @@ def map_texts(
 
     arrow = to_arrow_schema(spark_schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "tillsight_worker_memory" in sys.modules:
-            sys.modules["tillsight_worker_memory"].wanted = False
-        work = start()
-        _drop_unwanted_memory()
-        release_memory()
+    def worked_through(batches: Iterator[pa.RecordBatch], work: Callable) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(i).to_pylist() for i in range(batch.num_columns - 1)]
             texts = batch.column(batch.num_columns - 1).to_pylist()
@@ -91,7 +86,15 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(
                     [_column(out[f.name], f.type) for f in arrow], schema=arrow
                 )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "tillsight_worker_memory" in sys.modules:
+            sys.modules["tillsight_worker_memory"].wanted = False
+        work = [start()]
+        _drop_unwanted_memory()
         release_memory()
+        yield from worked_through(batches, work.pop())
+        release_memory()  # what the function held is free by now
 
     return docs.mapInArrow(run, schema)
 
