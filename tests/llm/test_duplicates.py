@@ -2,7 +2,11 @@
 
 import hashlib
 import random
+import tempfile
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tillsight.llm import chat, chunk_dedup, decontamination, jaccard, suffix_dedup
@@ -44,21 +48,63 @@ def test_jaccard_groups_equal_all_pairs(docs, texts):
     assert jaccard.near_duplicate_groups(docs.where("false")).count() == 0
 
 
-def test_repeated_bytes_equal_brute_force(docs, texts):
-    first, expected = {}, {}
-    for i, text in enumerate(texts):
+def repeated_bytes(rows):
+    """What is left of each text, by looking up every string of 50 bytes."""
+    first, out = {}, []
+    for doc_id, text in rows:
+        raw = (text or "").encode()
+        for s in range(len(raw) - 49):
+            first[raw[s : s + 50]] = min(first.get(raw[s : s + 50], doc_id), doc_id)
+    for doc_id, text in rows:
         raw = (text or "").encode()
         gone = bytearray(len(raw))
         for s in range(len(raw) - 49):
-            if first.setdefault(raw[s : s + 50], i) < i:
+            if first[raw[s : s + 50]] < doc_id:
                 gone[s : s + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(raw, gone) if not g)
-        expected[i * 3] = (len(raw), sum(gone), len(gone.replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest())
-    rows = suffix_dedup.remove_repeated_bytes(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
+        out.append((doc_id, len(raw), sum(gone), len(gone.replace(b"\0", b" ").split()), hashlib.sha256(kept).hexdigest()))
+    return sorted(out)
+
+
+def found_repeats(docs, **options):
+    rows = suffix_dedup.remove_repeated_bytes(docs, **options).collect()
+    return sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows)
+
+
+@pytest.mark.parametrize("common_above", [10_000, 3])
+def test_repeated_bytes_equal_brute_force(docs, texts, common_above):
+    assert found_repeats(docs, common_above=common_above) == repeated_bytes([(i * 3, t) for i, t in enumerate(texts)])
     assert suffix_dedup.remove_repeated_bytes(docs.where("false")).count() == 0
 
 
+def test_a_phrase_in_ever_new_surroundings(spark):
+    rng = random.Random(5)
+    phrase = "all visitors are asked to close the gate behind them at night"
+    near = lambda: "".join(rng.choices("abcd efgh", k=rng.randint(0, 60)))
+    rows = [(i, near() + phrase[rng.choice((0, 0, 9)) :] + near()) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert found_repeats(docs, common_above=100) == repeated_bytes(rows)
+
+
+def test_texts_with_one_id_are_judged_one_by_one(spark, texts):
+    rng = random.Random(6)
+    rows = [(rng.randrange(12), t) for t in texts] + [(5, texts[-1]), (5, texts[-1]), (5, texts[-1] + " more")]
+    assert found_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == repeated_bytes(rows)
+
+
+def test_a_passage_in_a_text_of_fifty_megabytes(spark):
+    letters = np.random.default_rng(7).integers(97, 123, 50_000_000, np.uint8).tobytes().decode()
+    # One passage lies across the bytes that are worked through at a time.
+    at = [999_970, 30_000_000]
+    rows = [(1, letters[at[0] : at[0] + 60]), (2, letters[at[1] : at[1] + 300]), (3, letters)]
+    docs = spark.createDataFrame(rows[:2], "doc_id long, text string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({"doc_id": [3], "text": [letters]}), f"{folder}/long.parquet")
+    found = found_repeats(docs.union(spark.read.parquet(f"{folder}/long.parquet")))
+    kept = letters[: at[0]] + letters[at[0] + 60 : at[1]] + letters[at[1] + 300 :]
+    assert found[2] == (3, len(letters), 360, 2, hashlib.sha256(kept.encode()).hexdigest())
+
+
 def test_chunks_of_a_moved_passage_are_removed(spark):
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choices("abcdefghié", k=5)) for _ in range(n))
