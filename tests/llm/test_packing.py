@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 
 from tillsight.llm import packing
 
@@ -29,10 +30,11 @@ def test_every_token_is_packed_once_without_gaps(spark):
     assert packing.pack_documents(docs.where("false"), TOKENIZER).count() == 0
 
 
-def test_fillings_cover_all_pieces_in_nearly_the_fewest_sequences():
+@pytest.mark.parametrize("n", [0, 1, 300, 60_000])
+def test_fillings_cover_all_pieces_in_nearly_the_fewest_sequences(n):
     size, rng = 64, np.random.default_rng(4)
     counts = np.zeros(size + 1, np.int64)
-    np.add.at(counts, rng.integers(1, size + 1, 60_000), 1)
+    np.add.at(counts, rng.integers(1, size + 1, n), 1)
     plan = packing.plan_fillings(counts, size)
     placed = np.zeros_like(counts)
     for times, filling in plan:
@@ -40,4 +42,4 @@ def test_fillings_cover_all_pieces_in_nearly_the_fewest_sequences():
         for length, n in filling.items():
             placed[length] += n * times
     assert (placed == counts).all()
-    assert sum(times for times, _ in plan) <= 1.03 * (counts * np.arange(size + 1)).sum() / size
+    assert sum(times for times, _ in plan) <= 1.005 * (counts * np.arange(size + 1)).sum() / size + 2

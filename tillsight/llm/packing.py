@@ -6,7 +6,7 @@ solved: choose how often to use each filling of a sequence (a multiset of
 lengths) so that every length is covered with the fewest sequences.
 Multiplicative weights put a price on each length, and a knapsack dynamic
 program finds the filling that is worth most at those prices. The fractional
-solution is rounded down and what is left is packed best fit, largest first.
+solution is rounded down, and what it leaves over is packed best fit.
 The resulting plan, bounded by the sequence length, is sent to the tasks, which
 place each piece by its rank among the pieces of its length.
 """
@@ -29,6 +29,9 @@ from tillsight.llm.tables import ids_and_texts, map_texts, stored, worker_memory
 REMEMBERED_CHUNKS, REMEMBERED_CHARS = 300_000, 40
 #: Pieces of one length are ranked in this many groups, so that no task ranks a common length alone.
 RANK_GROUPS = 64
+#: Lengths that differ by less than one part in this many are alike to the linear program.
+#: With fewer it plans more of the sequences, but leaves more room in them.
+GRAIN = 300
 #: Signs that often follow a word. An apostrophe may join it to letters after it.
 MARKS = ".,;:!?()[]{}\"#$%&*+-/=@_~"
 
@@ -130,54 +133,77 @@ def best_filling(prices: np.ndarray, size: int) -> np.ndarray:
     return np.array(chosen, np.int64)
 
 
-def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float = 0.02) -> list[tuple[int, dict[int, int]]]:
+def solve_fillings(counts: np.ndarray, size: int, steps: int, rate: float) -> list[tuple[int, np.ndarray]]:
+    """Fractional solution of the linear program, rounded down: (times, lengths of a filling).
+
+    Each step spends an equal share of the sequences on the filling that is
+    worth most, and raises the prices of lengths that are behind.
+    """
+    lengths = np.arange(size + 1)
+    target = (counts * lengths).sum() / size
+    # Large pieces are harder to place and start at more than their share.
+    weights = np.where(counts > 0, (lengths / size) ** 1.1, 0.0)
+    covered, uses = np.zeros(size + 1), {}
+    for step in range(1, steps + 1):
+        filling = best_filling(weights, size)
+        np.add.at(covered, filling, target / steps)
+        key = tuple(sorted(filling.tolist(), reverse=True))
+        uses[key] = uses.get(key, 0) + target / steps
+        behind = np.clip((counts * step - covered * steps) / np.maximum(counts, 1) / 8, -1, 1)
+        weights = np.where(counts > 0, weights * np.exp(rate * behind), 0.0)
+    return [(int(times), np.array(key)) for key, times in sorted(uses.items(), key=lambda x: -x[1]) if times >= 1]
+
+
+def plan_fillings(counts: np.ndarray, size: int, steps: int = 100, rate: float = 0.02, grain: int = GRAIN) -> list[tuple[int, dict[int, int]]]:
     """How often to use which filling so that every piece has a place.
 
     ``counts[l]`` is the number of pieces of length l. Returns (times,
     {length: pieces}) pairs that cover the counts exactly.
+
+    The linear program sees lengths in classes, each a ``grain``-th wide, so
+    that one filling serves many pieces. Sequences are made up from the longest
+    piece left, by a filling that the program has for its class. A place takes
+    the longest piece left in its class, and the last place whatever pieces
+    fill the room best; so does all the room where the program has no filling.
     """
     left = counts.astype(np.int64).copy()
-    plan: list[tuple[int, dict[int, int]]] = []
-    total = int((left * np.arange(len(left))).sum())
-    if total == 0:
-        return plan
-
-    def use(filling: dict[int, int], times: int) -> None:
-        for length, n in filling.items():
-            left[length] -= n * times
-        plan.append((times, filling))
+    there = np.flatnonzero(left)
+    if not len(there):
+        return []
+    # The class of a length is named by the longest length in it.
+    number = np.floor(np.log(there) * grain).astype(np.int64)
+    top = np.zeros(size + 1, np.int64)
+    top[there] = there[np.searchsorted(number, number, "right") - 1]
+    members = {int(t): there[top[there] == t][::-1].tolist() for t in np.unique(top[there])}
+    planned: dict[int, list[list]] = {}
+    for times, filling in solve_fillings(np.bincount(top, left, size + 1), size, steps, rate):
+        planned.setdefault(int(filling[0]), []).append([times, filling[:-1].tolist()])
 
-    target = total / size
-    if target > 4 * steps:
-        # Fractional solution: each step spends an equal share of the sequences on the best filling.
-        # Large pieces are harder to place and start at more than their share.
-        weights = np.where(left > 0, (np.arange(len(left)) / size) ** 1.1, 0.0)
-        covered = np.zeros(len(left))
-        uses: dict[tuple[int, ...], float] = {}
-        for step in range(1, steps + 1):
-            filling = best_filling(weights, size)
-            lengths, n = np.unique(filling, return_counts=True)
-            covered[lengths] += n * target / steps
-            uses[tuple(filling)] = uses.get(tuple(filling), 0) + target / steps
-            due = np.maximum(left, 1) * step / steps
-            behind = np.clip((due - covered) / np.maximum(left, 1) * steps / 8, -1, 1)
-            weights = np.where(left > 0, weights * np.exp(rate * behind), 0.0)
-        for filling, times in sorted(uses.items(), key=lambda x: -x[1]):
-            lengths, n = np.unique(filling, return_counts=True)
-            whole = min(int(times), int((left[lengths] // n).min()))
-            if whole:
-                use(dict(zip(lengths.tolist(), n.tolist(), strict=True)), whole)
-    # Best fit, largest first; each filling repeats for as long as its pieces last.
+    plan: list[tuple[int, dict[int, int]]] = []
     while (there := np.flatnonzero(left)).size:
-        room, filling, k = size, {}, there.size - 1
+        fillings = planned.get(int(top[there[-1]]), [])
+        filling: dict[int, int] = {}
+        for t in fillings[-1][1] if fillings else ():
+            length = next((m for m in members[t] if left[m] > filling.get(m, 0)), None)
+            if length is not None:
+                filling[length] = filling.get(length, 0) + 1
+        room, k = size - sum(length * n for length, n in filling.items()), there.size - 1
         while k >= 0:
             length = int(there[k])
-            n = min(room // length, int(left[length]))
-            if n:
-                filling[length] = n
+            n = min(room // length, int(left[length]) - filling.get(length, 0))
+            if n > 0:
+                filling[length] = filling.get(length, 0) + n
                 room -= n * length
             k = min(k - 1, int(np.searchsorted(there, room, "right")) - 1)
-        use(filling, int(min(left[length] // n for length, n in filling.items())))
+        times = min(int(left[length]) // n for length, n in filling.items())
+        if fillings:
+            times = min(times, fillings[-1][0])
+            fillings[-1][0] -= times
+            if not fillings[-1][0]:
+                fillings.pop()
+        for length, n in filling.items():
+            left[length] -= n * times
+        plan.append((times, filling))
     return plan
 
 
