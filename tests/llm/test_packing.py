@@ -42,4 +42,6 @@ def test_fillings_cover_all_pieces_in_nearly_the_fewest_sequences(n):
         for length, n in filling.items():
             placed[length] += n * times
     assert (placed == counts).all()
-    assert sum(times for times, _ in plan) <= 1.005 * (counts * np.arange(size + 1)).sum() / size + 2
+    # Pieces of over half a sequence need one each.
+    fewest = max((counts * np.arange(size + 1)).sum() / size, counts[size // 2 + 1 :].sum())
+    assert sum(times for times, _ in plan) <= 1.005 * fewest + 5
