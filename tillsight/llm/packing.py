@@ -42,7 +42,7 @@ def _word_and_marks(chunk: str) -> tuple[str, str]:
     The tokenizer ignores case and always parts a letter from the signs after
     it. Only letters whose lower case is one letter are changed.
     """
-    word = chunk.lower() if max(chunk) < "\u0130" else chunk
+    word = chunk.lower() if chunk.isascii() or max(chunk) < "\u0130" else chunk
     bare = word.rstrip(MARKS)
     return (bare, word[len(bare) :]) if bare != word and bare[-1:].isalpha() else (word, "")
 
@@ -56,7 +56,7 @@ def _word_encoder(tokenizer) -> Callable[[list[str]], Iterable[bytes]]:
     model, letters = tokenizer.model, {b: c for c, b in byte_letters().items()}
 
     def encode(words: list[str]) -> Iterable[bytes]:
-        plain = [w.isalpha() and max(w) < "\u0130" for w in words]
+        plain = [w.isalpha() and (w.isascii() or max(w) < "\u0130") for w in words]
         others = [w for w, direct in zip(words, plain, strict=True) if not direct]
         found = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
         for word, direct in zip(words, plain, strict=True):
