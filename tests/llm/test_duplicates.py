@@ -48,6 +48,40 @@ def test_jaccard_groups_equal_all_pairs(docs, texts):
     assert jaccard.near_duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_signature_trees_join_parts_without_pairs_inside_them(monkeypatch):
+    monkeypatch.setattr(jaccard, "FOLLOWED_PAIRS", 50)
+    monkeypatch.setattr(jaccard, "YIELDED_PAIRS", 30)
+    rng = np.random.default_rng(3)
+    sets, parts = [], []
+    for family in range(6):
+        core = rng.integers(-(2**62), 2**62, rng.integers(20, 90))
+        for k in range(60):
+            changed = core.copy()
+            changed[: rng.integers(0, len(core) // 3)] = rng.integers(-(2**62), 2**62)
+            sets.append(np.unique(changed))
+            parts.append(1000 + family if k < 40 else len(parts))
+    parts = np.array(parts)
+    pairs = np.concatenate(list(jaccard.tree_pairs(sets, sets, parts, parts)))
+    assert (parts[pairs[:, 0]] != parts[pairs[:, 1]]).all()
+    similar = set()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            both = len(np.intersect1d(a, b))
+            if parts[i] != parts[j] and 100 * both >= 75 * (len(a) + len(b) - both):
+                similar.add((i, j))
+    assert similar <= set(map(tuple, pairs.tolist()))
+
+    def joined(links):
+        names = parts.copy()
+        for i, j in links:
+            names[names == names[j]] = names[i]
+        return {frozenset(np.flatnonzero(names == n).tolist()) for n in set(names.tolist())}
+
+    links = list(jaccard.links_between(sets, sets, parts, parts))
+    assert set(links) <= similar
+    assert joined(links) == joined(similar)
+
+
 def repeated_bytes(rows):
     """What is left of each text, by looking up every string of 50 bytes."""
     first, out = {}, []

@@ -38,6 +38,10 @@ WORDS = 5
 COUNTED_TOGETHER, BLOCK_SHINGLES = 3_000_000, 500_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 BITS, FAN_OUT = 1024, 8
+#: A set takes as much room in a block as one of this many shingles at least, for its bitmap.
+LEAST_ROOM = 32
+#: Pairs of nodes that are followed down two trees at a time, and pairs of sets that are compared at a time.
+FOLLOWED_PAIRS, YIELDED_PAIRS = 4096, 200_000
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -160,38 +164,49 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """Per set, how many shingles fall on each of ``BITS`` places: bitmaps in unary."""
-    return np.stack([np.minimum(np.bincount(s.view(np.uint64) % np.uint64(BITS), minlength=BITS), 65535) for s in sets]).astype(np.uint16)
+    bits = np.zeros((len(sets), BITS), np.uint16)
+    for row, s in zip(bits, sets, strict=True):
+        row[:] = np.minimum(np.bincount(s.view(np.uint64) % np.uint64(BITS), minlength=BITS), 65535)
+    return bits
 
 
-def _tree(sets: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Levels (bitmaps, least size, largest size) from the sets up to one root."""
+def _tree(sets: list[np.ndarray], parts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Levels (bitmaps, least and largest size, least and largest part) from the sets up to one root."""
     sizes = np.array([len(s) for s in sets])
-    levels = [(_bitmaps(sets), sizes, sizes)]
+    levels = [(_bitmaps(sets), sizes, sizes, parts, parts)]
     while len(levels[-1][1]) > 1:
-        bits, low, high = levels[-1]
-        at = np.arange(0, len(low), FAN_OUT)
-        levels.append((np.maximum.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)))
+        at = np.arange(0, len(levels[-1][1]), FAN_OUT)
+        joins = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+        levels.append(tuple(join.reduceat(below, at) for join, below in zip(joins, levels[-1], strict=True)))
     return levels
 
 
-def tree_pairs(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Pairs (i, j) of sets of ``a`` and ``b`` that may be similar enough."""
-    trees = _tree(a), _tree(b)
-    depth = [len(t) - 1 for t in trees]
-    pairs = np.zeros((1, 2), np.int64)
-    while True:
-        nodes = [tuple(part[pairs[:, k]] for part in trees[k][depth[k]][1:]) for k in (0, 1)]
-        least = np.maximum(nodes[0][0], nodes[1][0]) * MIN_PERCENT
-        keep = np.minimum(nodes[0][1], nodes[1][1]) * 100 >= least
+def tree_pairs(a: list[np.ndarray], b: list[np.ndarray], part_a: np.ndarray, part_b: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs (i, j) of sets of ``a`` and ``b`` of different parts that may be similar enough.
+
+    A limited number of node pairs is followed at a time, down to the sets, so
+    memory does not grow with the number of pairs. Nodes that hold the same
+    single part are skipped, so a large part costs no pairs of its own.
+    """
+    trees = _tree(a, part_a), _tree(b, part_b)
+    waiting = [(len(trees[0]) - 1, len(trees[1]) - 1, np.zeros((1, 2), np.int64))]
+    found, n_found = [], 0
+    while waiting:
+        *depth, pairs = waiting.pop()
+        left, right = ([level[pairs[:, k]] for level in trees[k][depth[k]][1:]] for k in (0, 1))
+        least = np.maximum(left[0], right[0]) * MIN_PERCENT
+        one_part = (left[2] == right[3]) & (left[3] == right[2])  # least = largest on both sides
+        keep = (np.minimum(left[1], right[1]) * 100 >= least) & ~one_part
         pairs, least = pairs[keep], least[keep]
-        overlap = np.zeros(len(pairs), np.int64)
-        for at in range(0, len(pairs), 4096):
-            some = pairs[at : at + 4096]
-            left, right = (trees[k][depth[k]][0][some[:, k]] for k in (0, 1))
-            overlap[at : at + 4096] = np.minimum(left, right).sum(1, dtype=np.int64)
+        overlap = np.minimum(*(trees[k][depth[k]][0][pairs[:, k]] for k in (0, 1))).sum(1, dtype=np.int64)
         pairs = pairs[overlap * 100 >= least]
         if not any(depth):
-            return pairs
+            found.append(pairs)
+            n_found += len(pairs)
+            if n_found >= YIELDED_PAIRS:
+                yield np.concatenate(found)
+                found, n_found = [], 0
+            continue
         for k in (0, 1):
             if depth[k]:
                 depth[k] -= 1
@@ -199,9 +214,21 @@ def tree_pairs(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
                 grown = np.repeat(pairs, FAN_OUT, axis=0)
                 grown[:, k] = grown[:, k] * FAN_OUT + np.tile(np.arange(FAN_OUT), len(pairs))
                 pairs = grown[grown[:, k] < below]
+        waiting.extend((*depth, pairs[at : at + FOLLOWED_PAIRS]) for at in range(0, len(pairs), FOLLOWED_PAIRS))
+    if n_found:
+        yield np.concatenate(found)
 
 
-def links_between(a: list[np.ndarray], b: list[np.ndarray], part_a: list[int], part_b: list[int]) -> Iterator[tuple[int, int]]:
+def _tree_order(sets: list[np.ndarray], parts: np.ndarray) -> np.ndarray:
+    """An order by size that keeps each part together."""
+    sizes = np.array([len(s) for s in sets])
+    names, part = np.unique(parts, return_inverse=True)
+    least = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(least, part, sizes)
+    return np.lexsort((sizes, part, least[part]))
+
+
+def links_between(a: list[np.ndarray], b: list[np.ndarray], part_a: np.ndarray, part_b: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links between the sets of ``a`` and ``b`` that join different parts."""
     ends: dict[int, int] = {}
 
@@ -210,30 +237,30 @@ def links_between(a: list[np.ndarray], b: list[np.ndarray], part_a: list[int], p
             ends[x] = x = ends[ends[x]]
         return x
 
-    order_a, order_b = (sorted(range(len(s)), key=lambda i, s=s: len(s[i])) for s in (a, b))
-    pairs = tree_pairs([a[i] for i in order_a], [b[i] for i in order_b])
-    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-    starts = np.flatnonzero(np.r_[True, pairs[1:, 0] != pairs[:-1, 0]]) if len(pairs) else []
-    for some in np.split(pairs, starts[1:]) if len(pairs) else ():
-        i = order_a[some[0, 0]]
-        others = [j for j in (order_b[j] for j in some[:, 1]) if end(part_b[j]) != end(part_a[i])]
-        if not others:
-            continue
-        every = np.concatenate([b[j] for j in others])
-        at = np.minimum(np.searchsorted(a[i], every), len(a[i]) - 1)
-        sizes = np.array([len(b[j]) for j in others])
-        both = np.add.reduceat(a[i][at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
-        for j in np.flatnonzero(both * 100 >= (len(a[i]) + sizes - both) * MIN_PERCENT):
-            if end(part_b[others[j]]) != end(part_a[i]):
-                ends[end(part_b[others[j]])] = end(part_a[i])
-                yield i, others[j]
+    order_a, order_b = _tree_order(a, part_a), _tree_order(b, part_b)
+    names_a, names_b = part_a.tolist(), part_b.tolist()
+    for pairs in tree_pairs([a[i] for i in order_a], [b[j] for j in order_b], part_a[order_a], part_b[order_b]):
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        for some in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
+            i = int(order_a[some[0, 0]])
+            others = [j for j in order_b[some[:, 1]].tolist() if end(names_b[j]) != end(names_a[i])]
+            if not others:
+                continue
+            every = np.concatenate([b[j] for j in others])
+            at = np.minimum(np.searchsorted(a[i], every), len(a[i]) - 1)
+            sizes = np.array([len(b[j]) for j in others])
+            both = np.add.reduceat(a[i][at] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for j in np.flatnonzero(both * 100 >= (len(a[i]) + sizes - both) * MIN_PERCENT):
+                if end(names_b[others[j]]) != end(names_a[i]):
+                    ends[end(names_b[others[j]])] = end(names_a[i])
+                    yield i, others[j]
 
 
 def _finish_families(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) between the parts of each family; nodes: node, n, family, part."""
     open_families = nodes.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     nodes = nodes.join(open_families.select("family"), "family", "left_semi")
-    parts = nodes.groupBy("family", "part").agg(F.sum("n").alias("part_shingles"))
+    parts = nodes.groupBy("family", "part").agg(F.sum(F.greatest("n", F.lit(LEAST_ROOM))).alias("part_shingles"))
     # Large parts have blocks of their own, small ones share blocks.
     own = F.when(F.col("part_shingles") > BLOCK_SHINGLES, F.col("part"))
     parts = parts.withColumn("own", own)
@@ -253,7 +280,7 @@ def _finish_families(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = (rows[rows["side"] == rows[name].iloc[0]] for name in ("block", "block_b"))
-        found = links_between(list(a["shingles"]), list(b["shingles"]), list(a["part"]), list(b["part"]))
+        found = links_between(list(a["shingles"]), list(b["shingles"]), a["part"].to_numpy(), b["part"].to_numpy())
         ids_a, ids_b = a["node"].to_numpy(), b["node"].to_numpy()
         return pd.DataFrame([(ids_a[i], ids_b[j]) for i, j in found], columns=["a", "b"])
 
