@@ -348,6 +348,35 @@ def category_month_over_month(sales: DataFrame) -> DataFrame:
     )
 
 
+def holiday_category_uplift(sales: DataFrame, months: Iterable[int] = (2,)) -> DataFrame:
+    """Each minor category's daily revenue in the holiday months against the other months.
+
+    ``months`` are calendar months (1 to 12) of any year. Revenue is divided by
+    the days on which the store sold anything in those months, so a category
+    that sold on few of them does not look busier. A category without lines in
+    one of the two seasons has 0 there; ``uplift`` is null unless its normal
+    revenue is above 0.
+    """
+    holiday = F.coalesce((F.col("sale_month") % 100).isin(*months), F.lit(False))
+    days = sales.agg(
+        F.struct(
+            F.count_distinct(F.when(holiday, F.col("sale_date"))).alias("holiday"),
+            F.count_distinct(F.when(~holiday, F.col("sale_date"))).alias("normal"),
+        )
+    ).scalar()
+    per_name = (
+        sales.where(F.col("minor_name").isNotNull())
+        .groupBy("minor_name")
+        .agg(
+            net_revenue(F.when(holiday, F.col("amount"))).alias("holiday"),
+            net_revenue(F.when(~holiday, F.col("amount"))).alias("normal"),
+        )
+    )
+    daily = per_name.select("minor_name", *[_share(F.col(c), days[c]).alias(f"{c}_daily") for c in ("holiday", "normal")])
+    uplift = F.when(F.col("normal_daily") > 0, F.col("holiday_daily") / F.col("normal_daily"))
+    return daily.withColumn("uplift", uplift)
+
+
 def approx_distinct_customers_by_month(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month.
 

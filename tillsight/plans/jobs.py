@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning, customers, forecasts, quality, recommendations, revenue, segments, visits
+from tillsight.operators import cleaning, customers, drivers, forecasts, quality, recommendations, revenue, segments, visits
 from tillsight.plans import reports, storage
 from tillsight.sources import read_checkout_lines, read_product_catalog, read_till_exports, till_csv
 
@@ -242,6 +242,22 @@ def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue.category_month_over_month(sales_lines(spark, tables_dir))
 
 
+def holiday_category_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.holiday_category_uplift(sales_lines(spark, tables_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.revenue_change_drivers(product_lines(spark, tables_dir))
+
+
+def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.price_response(product_lines(spark, tables_dir))
+
+
+def revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.revenue_completeness(product_lines(spark, tables_dir))
+
+
 def forecast_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecasts of the last four weeks beside what was sold.
 
