@@ -75,3 +75,20 @@ def test_standard_lines_are_complete_and_stay_as_they_are(spark):
     again = quality.standardise_sales_lines(once.drop("copies"), spark.read.parquet(f"{tables}/product_catalog.parquet"))
     assert again.where("copies != 1").count() == 0
     assert_same_rows(spark_rows(again.drop("copies")), spark_rows(once.drop("copies")))
+
+
+def test_only_repeated_lines_are_shuffled_whole(spark, scratch_dir):
+    # Made up: three equal lines, and two that differ from each other in one null.
+    rows = [line(1, "A", 20160105, 1, 2, 2)] * 3 + [line(2, "A", 20160105, 1, 2, 2), line(2, None, 20160105, 1, 2, 2)]
+    catalog = spark.read.parquet(f"{data_dir('odd')}/product_catalog.parquet").where("false")
+    kept = []
+
+    def keep(df, name):
+        kept.append(df.persist())
+        return kept[-1]
+
+    few = quality.standardise_sales_lines(frame(spark, rows), catalog, keep=keep)
+    assert kept[0].count() == 1
+    assert sorted(r.copies for r in few.collect()) == [1, 1, 3]
+    all_whole = quality.standardise_sales_lines(frame(spark, rows), catalog, broadcast_max_repeats=0)
+    assert_same_rows(spark_rows(few), spark_rows(all_whole))

@@ -7,6 +7,8 @@ so a full audit reads the table once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,12 +143,21 @@ def _with_master(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int)
     return lines.join(master, lines["product_code"] == master["_code"], "left")
 
 
-def standardise_sales_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 200_000) -> DataFrame:
+def standardise_sales_lines(
+    lines: DataFrame,
+    catalog: DataFrame,
+    broadcast_max_rows: int = 200_000,
+    broadcast_max_repeats: int = 5_000_000,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df.persist(),
+) -> DataFrame:
     """The lines with the product master's categories, equal ones folded into one with ``copies``.
 
     Lines of unknown products keep their own categories. Lines are equal when
-    all columns are, nulls included; they are counted in every scan task before
-    the shuffle. The master joins as in ``catalog_mismatch_lines``.
+    all columns are, nulls included. Only 64-bit hashes of all lines are
+    shuffled; those found more than once, stored by ``keep``, are broadcast, and
+    whole lines are shuffled and compared only where their hash is among them.
+    With more than ``broadcast_max_repeats`` such hashes, all lines are. The
+    master joins as in ``catalog_mismatch_lines``.
     """
     joined = _with_master(lines, catalog, broadcast_max_rows)
     corrected = joined.select(
@@ -155,7 +166,17 @@ def standardise_sales_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_
             for c in lines.columns
         ]
     )
-    return corrected.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = corrected.withColumn("_hash", F.xxhash64(*lines.columns))
+    found = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = keep(found.select("_hash"), "repeated_lines")
+
+    def fold(some: DataFrame) -> DataFrame:
+        return some.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    if repeated.count() > broadcast_max_repeats:
+        return fold(corrected)
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*lines.columns, F.lit(1).cast("bigint").alias("copies"))
+    return single.unionByName(fold(hashed.join(F.broadcast(repeated), "_hash", "left_semi")))
 
 
 def catalog_mismatch_lines(lines: DataFrame, catalog: DataFrame, broadcast_max_rows: int = 200_000) -> DataFrame:
