@@ -62,6 +62,16 @@ def test_clean_sales_stream_restarts_exactly_once(spark, scratch_dir, folder):
     assert_same_rows(spark_rows(sales.read_clean_sales(spark, sink)), spark_rows(expected), folder)
 
 
+def test_clean_sales_stream_writes_months_side_by_side(spark, scratch_dir):
+    files, landing = _staged(scratch_dir, "odd")
+    _land(files, landing)
+    spark.conf.unset(sales.OPEN_FILES_CONF)
+    sink, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    common.run_to_end(sales.start_clean_sales(common.checkout_stream(spark, landing), sink, ck))
+    # Tasks that hold no more than open files need no sort, whatever their number of lines.
+    assert int(spark.conf.get(sales.OPEN_FILES_CONF)) >= sales.read_clean_sales(spark, sink).select("sale_month").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_monthly_revenue_stream(spark, scratch_dir, folder):
     files, landing = _staged(scratch_dir, folder)
