@@ -149,3 +149,24 @@ def test_cluster_means_are_not_rounded(spark):
     got = segments.cluster_profiles(spark.createDataFrame(rows, schema)).first()
     assert got.mean_visits == pytest.approx(68 / 3, rel=1e-12)
     assert got.mean_total_spend == got.mean_category_spend["A"] == pytest.approx(0.04 / 3, rel=1e-12)
+
+
+def test_silhouettes_of_many_features_and_clusters_compile(spark):
+    rng = np.random.default_rng(5)
+    labels = np.arange(120) % 6
+    xs = rng.normal(size=(120, 18)) + np.eye(18)[labels] * 4
+    points = _points(spark, xs, labels.tolist())
+    d = ((xs[:, None] - xs[None]) ** 2).sum(axis=2)
+    means = np.stack([d[:, labels == j].sum(axis=1) / ((labels == j).sum() - (labels == j)) for j in range(6)], axis=1)
+    own = means[np.arange(120), labels]
+    other = np.where(np.arange(6) == labels[:, None], np.inf, means).min(axis=1)
+    centers = [xs[labels == j].mean(axis=0).tolist() for j in range(6)]
+    nearest = ((xs[:, None] - np.array(centers)[None]) ** 2).sum(axis=2).argmin(axis=1)
+    # Without the fallback, expressions too long to compile fail instead of running slowly.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert segments.squared_silhouette(points) == pytest.approx(((other - own) / np.maximum(own, other)).mean(), abs=1e-9)
+        found = points.select("customer_id", segments.nearest_center(F.col("p"), centers).alias("c")).collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert [r.c for r in sorted(found)] == nearest.tolist()
